@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.config import DEFAULTS
+from aerolake.operators import increment as I
 from aerolake.operators import observations as O
 from aerolake.operators import positions as P
 from aerolake.operators import sightings as S
@@ -165,3 +166,22 @@ def unfilled_orphans(spark: SparkSession, folder: str) -> DataFrame:
 def project_status(spark: SparkSession, folder: str) -> DataFrame:
     load = _load(spark, folder)
     return O.project_status(P.position_history(load.observations, W), load.loaded_elements)
+
+
+# ---------------------------------------------------------------- increments against stored tables
+
+
+def backfill_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    obs = _load(spark, folder).observations
+    stored = I.distinct_stored(I.lookback(read_table(spark, folder, "stored_positions"), obs, W))
+    return I.backfill_orphans(obs, stored, W)
+
+
+def new_positions(spark: SparkSession, folder: str) -> DataFrame:
+    obs = _load(spark, folder).observations
+    return I.new_positions(obs, read_table(spark, folder, "stored_positions"), W)
+
+
+def apply_snapshot_increment(spark: SparkSession, folder: str) -> DataFrame:
+    obs = _load(spark, folder).observations
+    return I.apply_snapshot_increment(obs, read_table(spark, folder, "stored_positions"), W)

@@ -249,3 +249,49 @@ def history_tuple(r):
     return (r["feed"], r["time"], r["hex"], r["final_flight"], r["alt_baro"],
             None if r["alt_geom"] is None else int(rnd(r["alt_geom"], 0)), rnd(r["lat"], 3),
             None if r["lon"] is None else rnd(r["lon"], 3))
+
+
+def stored_rows(folder):
+    seen, out = set(), []
+    for r in table(folder, "stored_positions"):
+        key = (r["feed"], r["time"], r["hex"], r["flight"], r["alt_baro"], r["alt_geom"], r["lat"], r["lon"])
+        if key not in seen:
+            seen.add(key)
+            out.append(dict(zip(("feed", "time", "hex", "flight", "alt_baro", "alt_geom", "lat", "lon"), key)))
+    return out
+
+
+def backfill_orphans(model, stored):
+    obs = [o for o in model.observations() if o["flight"] is not None]
+    by = defaultdict(list)
+    for o in obs:
+        by[(o["feed"], o["hex"])].append(o)
+    out = {}
+    for s in stored:
+        if s["flight"] is not None:
+            continue
+        hits = [o for o in by[(s["feed"], s["hex"])] if s["time"] <= o["time"] <= s["time"] + W]
+        if hits:
+            first = min(hits, key=lambda o: o["time"])
+            out[(s["feed"], s["time"], s["hex"])] = (first["flight"], first["time"])
+    return out
+
+
+def new_positions(model, folder):
+    stored = stored_rows(folder)
+    fills = backfill_orphans(model, stored)
+    obs = model.backfill(model.observations())
+    cand = [o for o in obs if o["lat"] is not None and (o["alt_baro"] is not None or o["alt_geom"] is not None)]
+    by = defaultdict(list)
+    for c in cand:
+        by[(c["feed"], c["hex"])].append(c)
+    for s in stored:
+        fill = fills.get((s["feed"], s["time"], s["hex"]))
+        final = s["flight"] if s["flight"] is not None else (fill[0] if fill else None)
+        known = s["time"] if s["flight"] is not None else (fill[1] if fill else None)
+        by[(s["feed"], s["hex"])].append(dict(s, flight=None, final_flight=final, known_at=known, stored=True,
+                                             alt_geom=None if s["alt_geom"] is None else Decimal(s["alt_geom"])))
+    kept = []
+    for rows in by.values():
+        kept += model.fold(rows)
+    return kept, fills, stored
