@@ -47,17 +47,26 @@ def python_words_to_json(text: Column) -> Column:
     return F.when(text.rlike(_PY_WORDS), fixed).otherwise(text)
 
 
+def jackson_wrapped(body: Column) -> Column:
+    """Jackson's reading of ``[body, 0]``: two elements exactly when body is one lax JSON value."""
+    lax = python_words_to_json(body)
+    return F.from_json(F.concat(F.lit("["), lax, F.lit("\n," + _SENTINEL + "]")), "array<string>", _JACKSON)
+
+
+def object_text(wrapped: Column) -> Column:
+    """Standard JSON text of the wrapped value when it is an object, else NULL."""
+    first = F.get(wrapped, 0)
+    ok = (F.size(wrapped) == 2) & (F.get(wrapped, 1) == F.lit(_SENTINEL)) & F.startswith(first, F.lit("{"))
+    return F.when(ok, first)
+
+
 def canonical_json(body: Column) -> Column:
     """Standard JSON text of a lax JSON object, or NULL when the body is not one.
 
     Whitespace around the object is allowed; arrays, scalars, truncated text and
     trailing text are not.
     """
-    lax = python_words_to_json(body)
-    wrapped = F.from_json(F.concat(F.lit("["), lax, F.lit("\n," + _SENTINEL + "]")), "array<string>", _JACKSON)
-    first = F.get(wrapped, 0)
-    ok = (F.size(wrapped) == 2) & (F.get(wrapped, 1) == F.lit(_SENTINEL)) & F.startswith(first, F.lit("{"))
-    return F.when(ok, first)
+    return object_text(jackson_wrapped(body))
 
 
 def parse_document(body: Column) -> Column:

@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.config import DEFAULTS
+from aerolake.functions import registry as RF
+from aerolake.operators import counters as C
+from aerolake.operators import enrichment as E
 from aerolake.operators import increment as I
 from aerolake.operators import observations as O
 from aerolake.operators import positions as P
+from aerolake.operators import quality as Q
+from aerolake.operators import reports as R
 from aerolake.operators import sightings as S
 from aerolake.operators import staging as G
 from aerolake.plans.loads import SnapshotLoad
@@ -35,11 +40,11 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_json(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).files.select("landing_id", "valid")
+    return _load(spark, folder).keys.select("landing_id", "valid")
 
 
 def snapshot_time(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).files.select("landing_id", "time")
+    return _load(spark, folder).keys.select("landing_id", "time")
 
 
 def duplicate_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,3 +190,175 @@ def new_positions(spark: SparkSession, folder: str) -> DataFrame:
 def apply_snapshot_increment(spark: SparkSession, folder: str) -> DataFrame:
     obs = _load(spark, folder).observations
     return I.apply_snapshot_increment(obs, read_table(spark, folder, "stored_positions"), W)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.key_violations(
+        {
+            "known_aircraft": (read_table(spark, folder, "known_aircraft"), ["hex"]),
+            "known_flights": (read_table(spark, folder, "known_flights"), ["flight", "hex"]),
+            "stored_positions": (read_table(spark, folder, "stored_positions"), ["feed", "time", "hex"]),
+        }
+    )
+
+
+def reference_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.reference_violations(
+        {
+            "known_flights": read_table(spark, folder, "known_flights"),
+            "stored_positions": read_table(spark, folder, "stored_positions"),
+        },
+        read_table(spark, folder, "known_aircraft"),
+    )
+
+
+def value_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.value_violations(_load(spark, folder).accepted)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    load = _load(spark, folder)
+    kept = P.kept_positions(P.backfill_callsigns(load.observations, W), W)
+    return C.load_counts(
+        load.loaded,
+        load.observations,
+        kept,
+        read_table(spark, folder, "known_aircraft"),
+        read_table(spark, folder, "known_flights"),
+    )
+
+
+def failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return R.failure_streaks(read_table(spark, folder, "load_attempts"), DEFAULTS.failure_limit)
+
+
+def load_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return R.load_latency(read_table(spark, folder, "load_attempts"))
+
+
+def feed_load_health(spark: SparkSession, folder: str) -> DataFrame:
+    return R.feed_load_health(read_table(spark, folder, "load_attempts"), DEFAULTS.failure_limit)
+
+
+def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return R.approx_latency_quantiles(read_table(spark, folder, "load_attempts"))
+
+
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return R.feed_outages(_load(spark, folder).accepted, 60)
+
+
+def late_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return R.late_snapshots(_load(spark, folder).accepted)
+
+
+def daily_position_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return R.daily_position_counts(position_history(spark, folder))
+
+
+def top_aircraft_by_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return R.top_aircraft_by_positions(position_history(spark, folder), 10)
+
+
+def approx_top_callsigns(spark: SparkSession, folder: str) -> DataFrame:
+    return R.approx_top_callsigns(position_history(spark, folder), 20)
+
+
+def approx_aircraft_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return R.approx_aircraft_per_hour(_load(spark, folder).observations)
+
+
+def stage_status_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return R.stage_status_by_day(_load(spark, folder).ledger)
+
+
+def time_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """The look-back window ending at the newest accepted snapshot."""
+    load = _load(spark, folder)
+    end = load.accepted.agg(F.max("time")).first()[0]
+    flat = G.flatten_snapshots(load.accepted_elements)
+    return O.time_slice(flat, end, W).select("feed", "time", "hex", "flight", "alt_baro", "alt_geom", "lat", "lon")
+
+
+# ---------------------------------------------------------------- registry enrichment
+
+
+def _aircraft_pages(spark: SparkSession, folder: str):
+    return read_table(spark, folder, "known_aircraft"), read_table(spark, folder, "registry_pages")
+
+
+def pending_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    return E.pending_lookups(read_table(spark, folder, "known_aircraft"))
+
+
+def lookup_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return E.lookup_urls(E.pending_lookups(read_table(spark, folder, "known_aircraft")))
+
+
+def lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return E.lookup_batch(E.pending_lookups(read_table(spark, folder, "known_aircraft")), DEFAULTS.lookup_batch_size)
+
+
+def extract_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return E.extract_profiles(read_table(spark, folder, "registry_pages"))
+
+
+def extract_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return E.extract_listings(read_table(spark, folder, "registry_pages"))
+
+
+def null_placeholders(spark: SparkSession, folder: str) -> DataFrame:
+    return E.null_placeholders(E.extract_profiles(read_table(spark, folder, "registry_pages")))
+
+
+def full_model(spark: SparkSession, folder: str) -> DataFrame:
+    p = E.extract_profiles(read_table(spark, folder, "registry_pages")).filter("complete")
+    return p.select("page_id", RF.full_model(F.col("manufacturer"), F.col("model")).alias("model"))
+
+
+def operator_or_owner(spark: SparkSession, folder: str) -> DataFrame:
+    p = E.extract_profiles(read_table(spark, folder, "registry_pages")).filter("complete")
+    return p.select("page_id", RF.operator_or_owner(F.col("operator"), F.col("owner")).alias("operator"))
+
+
+def mark_not_found(spark: SparkSession, folder: str) -> DataFrame:
+    return E.mark_not_found_rows(*_aircraft_pages(spark, folder))
+
+
+def enrich_from_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return E.profile_updates(*_aircraft_pages(spark, folder)).select("hex", "registration", "type", "model", "operator", "comments")
+
+
+def enrich_from_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return E.listing_updates(*_aircraft_pages(spark, folder)).select("hex", "registration", "type", "model", "operator", "comments")
+
+
+def enrich_from_profile_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return E.enrich_from_profile_pages(*_aircraft_pages(spark, folder))
+
+
+def enrich_from_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return E.enrich_from_listing_pages(*_aircraft_pages(spark, folder))
+
+
+def enrich_both_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return E.enrich_both_sources(*_aircraft_pages(spark, folder))
+
+
+def enrich_in_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return E.enrich_in_batches(*_aircraft_pages(spark, folder), DEFAULTS.lookup_batch_size)
+
+
+def registry_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return E.registry_coverage(E.enrich_both_sources(*_aircraft_pages(spark, folder)))
+
+
+def ingest_snapshot_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every landed file (no tables written): REJECTED with reason, DONE or FAILED."""
+    return _load(spark, folder).ledger.select("landing_id", "feed", "time", "status", "reason")

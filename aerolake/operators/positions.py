@@ -55,8 +55,16 @@ def next_callsign(rows: DataFrame, keys: tuple[str, ...] = ("feed", "hex"), wind
         .orderBy(F.col("time").desc(), F.col("flight").isNotNull().desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    r = rows.withColumn("_b", bucket).withColumn("_ev", ev).withColumn("_in", F.last("_ev", ignorenulls=True).over(w_in))
-    summary = r.groupBy(*part).agg(F.min("_ev").alias("_first"))
+    whole = Window.partitionBy(*part)
+    r = (
+        rows.withColumn("_b", bucket)
+        .withColumn("_ev", ev)
+        .withColumn("_in", F.last("_ev", ignorenulls=True).over(w_in))
+        .withColumn("_first", F.min("_ev").over(whole))
+        .withColumn("_rn", F.row_number().over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    )
+    # One summary row per bucket, taken from the windowed rows so the bucket exchange is shared.
+    summary = r.filter(F.col("_rn") == 1).select(*part, "_first")
     w_after = Window.partitionBy(*keys).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     later = summary.select(*part, F.last("_first", ignorenulls=True).over(w_after).alias("_later"))
     known = F.coalesce(F.col("_in"), F.col("_later"))
@@ -64,7 +72,7 @@ def next_callsign(rows: DataFrame, keys: tuple[str, ...] = ("feed", "hex"), wind
         r.join(later, part, "left")
         .withColumn("known_at", known["t"])
         .withColumn("known_flight", known["f"])
-        .drop("_b", "_ev", "_in", "_later")
+        .drop("_b", "_ev", "_in", "_first", "_rn", "_later")
     )
 
 
@@ -156,10 +164,34 @@ def fold_dedup(candidates: DataFrame, payload: list[str], window_seconds: int =
         F.col("emit").alias("_emit"),
         *payload,
     )
-    out_schema = T.StructType([f for f in prepared.schema.fields if f.name in payload])
-    ordered = prepared.repartition(*_FOLD_KEYS).sortWithinPartitions(*_FOLD_KEYS, "_t")
+    encoded, decode = _arrow_friendly(prepared, payload)
+    out_schema = T.StructType([f for f in encoded.schema.fields if f.name in payload])
+    ordered = encoded.repartition(*_FOLD_KEYS).sortWithinPartitions(*_FOLD_KEYS, "_t")
     folded = ordered.mapInPandas(_fold_partition(window_seconds * _MICROS, payload), out_schema)
-    return bypass.unionByName(folded)
+    return bypass.unionByName(folded.select(*decode))
+
+
+def _arrow_friendly(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[Column]]:
+    """Encode decimals as unscaled longs and timestamps as epoch micros for the trip through Python.
+
+    Pandas would turn them into per-value Python objects; longs stay numpy
+    arrays. Returns the encoded frame and the columns that decode it.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    enc, dec = [], []
+    for c in df.columns:
+        t = types[c]
+        if c in cols and isinstance(t, T.DecimalType) and t.precision <= 18:
+            enc.append((F.col(c) * F.lit(10**t.scale)).cast("bigint").alias(c))
+            dec.append((F.col(c).cast(f"decimal({t.precision},0)") / F.lit(10**t.scale)).cast(t).alias(c))
+        elif c in cols and isinstance(t, T.TimestampType):
+            enc.append(F.unix_micros(c).alias(c))
+            dec.append(F.timestamp_micros(c).alias(c))
+        else:
+            enc.append(F.col(c))
+            if c in cols:
+                dec.append(F.col(c))
+    return df.select(*enc), dec
 
 
 # --------------------------------------------------------------------------- positions table

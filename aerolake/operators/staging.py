@@ -10,6 +10,7 @@ columns, never the body.
 
 from __future__ import annotations
 
+from aerolake.functions.time import utc_date
 from aerolake.functions.casts import try_cast as _try_cast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from aerolake.functions.fields import (
     trim_spaces,
 )
 from aerolake.schema import FLIGHT_WIDTH, HEX_WIDTH
-from aerolake.sources.landed import parsed_documents
+from aerolake.sources.landed import documents, evaluate_once, parsed_documents
 
 
 def _considered(elements):
@@ -52,25 +53,26 @@ def snapshot_files(landed: DataFrame) -> DataFrame:
     """Per landed file: parse results and the all-or-nothing load verdict (row-local)."""
     docs = parsed_documents(landed)
     elements = F.coalesce(F.col("elements"), F.array())
-    return docs.select(
-        "landing_id",
-        "feed",
-        "received_at",
-        "valid",
-        "time",
-        "elements",
-        F.size(elements).cast("int").alias("n_elements"),
-        F.size(_considered(elements)).cast("int").alias("n_icao"),
-        load_failure(elements).alias("load_failed"),
+    return evaluate_once(
+        docs,
+        ["landing_id", "feed", "received_at", "valid", "time", "elements"],
+        n_elements=F.size(elements).cast("int"),
+        n_icao=F.size(_considered(elements)).cast("int"),
+        load_failed=load_failure(elements),
     )
 
 
+def snapshot_keys(landed: DataFrame) -> DataFrame:
+    """Narrow per-file columns (validity and time) without extracting elements."""
+    return documents(landed).select("landing_id", "feed", "received_at", "valid", "time")
+
+
 def validate_json(landed: DataFrame) -> DataFrame:
-    return parsed_documents(landed).select("landing_id", "valid")
+    return snapshot_keys(landed).select("landing_id", "valid")
 
 
 def snapshot_times(landed: DataFrame) -> DataFrame:
-    return parsed_documents(landed).select("landing_id", "time")
+    return snapshot_keys(landed).select("landing_id", "time")
 
 
 def duplicate_snapshots(files: DataFrame) -> DataFrame:
@@ -128,7 +130,7 @@ def loaded_files(files: DataFrame, duplicates: DataFrame | None = None) -> DataF
 def stage_snapshots(landed: DataFrame, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(stage, rejects): accepted raw snapshots with state RECEIVED, and rejected files with reason."""
     files = files if files is not None else snapshot_files(landed)
-    dups = duplicate_snapshots(files)
+    dups = duplicate_snapshots(snapshot_keys(landed))
     acc = accepted_files(files, dups).select("landing_id", "feed", "time")
     stage = acc.join(landed.select("landing_id", "body"), "landing_id").select(
         "feed",
@@ -136,7 +138,7 @@ def stage_snapshots(landed: DataFrame, files: DataFrame | None = None) -> tuple[
         "landing_id",
         "body",
         F.lit("RECEIVED").alias("status"),
-        F.to_date("time").alias("day"),
+        utc_date(F.col("time")).alias("day"),
     )
     rejects = (
         file_ledger(files, dups)

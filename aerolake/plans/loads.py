@@ -15,19 +15,37 @@ from pyspark.sql import functions as F
 from aerolake.operators import staging
 
 
+def spread_for_parsing(landed: DataFrame) -> DataFrame:
+    """Spread landed rows over all cores before parsing when the input has fewer splits than cores.
+
+    Parsing is the CPU-heavy step and runs where rows are. A warehouse of many
+    files already has many splits and is left as it is; a few large files
+    (one row group each) would otherwise parse in a few tasks.
+    """
+    parallelism = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() >= parallelism:
+        return landed
+    return landed.repartition(parallelism)
+
+
 class SnapshotLoad:
     """Lazy stages of loading a set of landed snapshot files."""
 
     def __init__(self, landed: DataFrame):
-        self.landed = landed
+        self.landed = spread_for_parsing(landed)
 
     @cached_property
     def files(self) -> DataFrame:
         return staging.snapshot_files(self.landed)
 
+    @cached_property
+    def keys(self) -> DataFrame:
+        """Narrow per-file validity and time; cheaper than ``files`` (no element extraction)."""
+        return staging.snapshot_keys(self.landed)
+
     @cached_property
     def duplicates(self) -> DataFrame:
-        return staging.duplicate_snapshots(self.files)
+        return staging.duplicate_snapshots(self.keys)
 
     @cached_property
     def ledger(self) -> DataFrame:

@@ -13,7 +13,7 @@ from aerolake.functions.casts import try_cast as _try_cast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.documents import aircraft_elements, parse_document, snapshot_time
+from aerolake.functions.documents import aircraft_elements, jackson_wrapped, object_text, snapshot_time
 
 _PATH = r"^landing/([^/]+)/(\d{4}-\d{2}-\d{2})/(\d+)\.json((?:\.[^/]*)?)$"
 
@@ -46,24 +46,31 @@ def read_snapshots(landed: DataFrame) -> DataFrame:
     )
 
 
-def parsed_documents(landed: DataFrame) -> DataFrame:
-    """Parse every landed body once: validity, event time and the aircraft elements.
+def evaluate_once(df: DataFrame, keep: list[str], **cols: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
 
-    Row-local (no shuffle). ``valid`` is true for a lax JSON object; ``time`` is
-    the rounded ``now``; ``elements`` is the aircraft list as structs, NULL when
-    the document is invalid or has no list.
+    Catalyst may copy a deterministic expression into every filter and
+    projection that uses it; for a JSON parse that multiplies the cost. A
+    generator output cannot be inlined, so the columns are produced by
+    ``inline`` of a one-element array.
     """
-    doc = parse_document(F.col("body"))
-    return (
-        landed.select("landing_id", "feed", "received_at", doc.alias("doc"))
-        .select(
-            "landing_id",
-            "feed",
-            "received_at",
-            F.col("doc").isNotNull().alias("valid"),
-            snapshot_time(F.col("doc")).alias("time"),
-            aircraft_elements(F.col("doc")).alias("elements"),
-        )
+    packed = F.array(F.struct(*(c.alias(n) for n, c in cols.items())))
+    return df.select(*keep, F.inline(packed))
+
+
+def documents(landed: DataFrame) -> DataFrame:
+    """Parse every landed body once: ``valid``, event ``time`` and the VARIANT ``doc`` (row-local)."""
+    base = ["landing_id", "feed", "received_at"]
+    w = evaluate_once(landed, base, wrapped=jackson_wrapped(F.col("body")))
+    d = evaluate_once(w, base, doc=F.try_parse_json(object_text(F.col("wrapped"))))
+    return evaluate_once(d, [*base, "doc"], valid=F.col("doc").isNotNull(), time=snapshot_time(F.col("doc")))
+
+
+def parsed_documents(landed: DataFrame) -> DataFrame:
+    """Documents with their aircraft elements as structs (NULL when there is no list)."""
+    docs = documents(landed)
+    return evaluate_once(
+        docs, ["landing_id", "feed", "received_at", "valid", "time"], elements=aircraft_elements(F.col("doc"))
     )
 
 
