@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.config import DEFAULTS
+from aerolake.config import DEFAULTS, scratch_path
 from aerolake.functions import registry as RF
 from aerolake.operators import counters as C
 from aerolake.operators import enrichment as E
@@ -21,6 +21,7 @@ from aerolake.operators import quality as Q
 from aerolake.operators import reports as R
 from aerolake.operators import sightings as S
 from aerolake.operators import staging as G
+from aerolake.plans import archive as A
 from aerolake.plans.loads import SnapshotLoad
 from aerolake.sources.landed import read_snapshots as _read_snapshots
 from aerolake.sources.tables import read_table
@@ -362,3 +363,42 @@ def registry_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_snapshot_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of every landed file (no tables written): REJECTED with reason, DONE or FAILED."""
     return _load(spark, folder).ledger.select("landing_id", "feed", "time", "status", "reason")
+
+
+# ---------------------------------------------------------------- warehouse jobs
+
+
+def ingest_snapshot_archive(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load every landed file into stage, aircraft, flights and positions tables; returns the ledger."""
+    wh = A.Warehouse(warehouse or scratch_path(spark, "warehouse"))
+    return A.ingest_archive(
+        spark,
+        read_table(spark, folder, "landed_snapshots"),
+        wh,
+        read_table(spark, folder, "known_aircraft"),
+        read_table(spark, folder, "known_flights"),
+        read_table(spark, folder, "stored_positions"),
+        W,
+    )
+
+
+def write_status(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the typed positions table in daily partitions and read it back."""
+    path = target or scratch_path(spark, "positions")
+    A.write_positions_by_day(project_status(spark, folder), path)
+    return spark.read.parquet(path).select("feed", "time", "hex", "flight", "lat", "lon", "day")
+
+
+def expire_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged snapshots that survive retention (as of the newest staged time)."""
+    stage = _load(spark, folder).accepted.select("feed", "time", "landing_id")
+    remaining, _ = A.expire_stage(stage, None, DEFAULTS.stage_max_age_seconds)
+    return remaining
+
+
+def rebuild_late_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return A.rebuild_late_positions(_load(spark, folder), W)
+
+
+def merged_aircraft_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    return S.merged_aircraft_tracks(position_history(spark, folder))

@@ -94,3 +94,36 @@ def flight_sessions(obs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.max("time").alias("session_end"),
         F.sum("n").alias("sightings"),
     ).drop("_sid")
+
+
+def merged_aircraft_tracks(history: DataFrame) -> DataFrame:
+    """One track per aircraft across receivers: one report per (hex, time).
+
+    Several feeds often see the same aircraft at the same second. The merged
+    track keeps one report per moment, preferring one with a callsign, then
+    one with a longitude, then the feed name in byte order, and records how
+    many feeds saw that moment. One shuffle by (hex, time); no key is hot,
+    since time spreads every aircraft's reports.
+    """
+    pick = F.struct(
+        F.col("flight").isNull().alias("_no_cs"),
+        F.col("lon").isNull().alias("_no_lon"),
+        F.col("feed"),
+        F.col("flight"),
+        F.col("alt_baro"),
+        F.col("alt_geom"),
+        F.col("lat"),
+        F.col("lon"),
+    )
+    best = history.groupBy("hex", "time").agg(F.min(pick).alias("b"), F.count(F.lit(1)).alias("feeds"))
+    return best.select(
+        "hex",
+        "time",
+        F.col("b.flight").alias("flight"),
+        F.col("b.alt_baro").alias("alt_baro"),
+        F.col("b.alt_geom").alias("alt_geom"),
+        F.col("b.lat").alias("lat"),
+        F.col("b.lon").alias("lon"),
+        F.col("b.feed").alias("feed"),
+        F.col("feeds").cast("int").alias("feeds"),
+    )
