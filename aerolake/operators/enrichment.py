@@ -215,3 +215,27 @@ def registry_coverage(aircraft: DataFrame) -> DataFrame:
         .otherwise("pending")
     )
     return aircraft.groupBy(state.alias("state")).agg(F.count(F.lit(1)).alias("aircraft"))
+
+
+# Reference statements of the lookup work lists in plain SQL (DuckDB dialect).
+PENDING_LOOKUPS_SQL = """
+SELECT 'profile' AS source, hex, 'opensky NF' AS marker FROM known_aircraft
+WHERE registration IS NULL AND strpos(COALESCE(comments, ''), 'opensky NF') = 0
+UNION ALL
+SELECT 'listing', hex, 'planespotters NF' FROM known_aircraft
+WHERE registration IS NULL AND strpos(COALESCE(comments, ''), 'planespotters NF') = 0
+"""
+
+LOOKUP_URLS_SQL = """
+WITH pending AS (""" + PENDING_LOOKUPS_SQL + """)
+SELECT source, hex,
+       CASE WHEN source = 'profile' THEN 'https://profiles.registry-a.example/aircraft/' || hex
+            ELSE 'https://listings.registry-b.example/hex/' || upper(hex) END AS url
+FROM pending
+"""
+
+LOOKUP_BATCH_SQL = """
+WITH pending AS (""" + PENDING_LOOKUPS_SQL + """),
+ranked AS (SELECT source, hex, CAST(ROW_NUMBER() OVER (PARTITION BY source ORDER BY hex) AS INTEGER) AS rank FROM pending)
+SELECT source, hex, rank FROM ranked WHERE rank <= 5
+"""

@@ -57,3 +57,30 @@ def value_violations(files: DataFrame) -> DataFrame:
         .select("feed", "time", "hex", "v.field", "v.reason")
         .distinct()
     )
+
+
+# Reference statements of the key and reference checks in plain SQL (DuckDB dialect).
+KEY_VIOLATIONS_SQL = """
+SELECT 'known_aircraft' AS table_name, COALESCE(hex, '') AS key_text, COUNT(*) AS copies
+FROM known_aircraft GROUP BY hex HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'known_flights', COALESCE(flight, '') || '|' || COALESCE(hex, ''), COUNT(*)
+FROM known_flights GROUP BY flight, hex HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'stored_positions',
+       COALESCE(feed, '') || '|' || COALESCE(strftime(timezone('UTC', time), '%Y-%m-%d %H:%M:%S'), '') || '|' || COALESCE(hex, ''),
+       COUNT(*)
+FROM stored_positions GROUP BY feed, time, hex HAVING COUNT(*) > 1
+"""
+
+REFERENCE_VIOLATIONS_SQL = """
+SELECT 'known_flights' AS table_name, hex, COUNT(*) AS rows
+FROM known_flights f
+WHERE NOT EXISTS (SELECT 1 FROM known_aircraft a WHERE a.hex = f.hex)
+GROUP BY hex
+UNION ALL
+SELECT 'stored_positions', hex, COUNT(*)
+FROM stored_positions p
+WHERE NOT EXISTS (SELECT 1 FROM known_aircraft a WHERE a.hex = p.hex)
+GROUP BY hex
+"""
