@@ -295,3 +295,34 @@ def new_positions(model, folder):
     for rows in by.values():
         kept += model.fold(rows)
     return kept, fills, stored
+
+
+def load_counts(model, folder):
+    known_ac = {r["hex"] for r in table(folder, "known_aircraft")}
+    known_fl = {(r["flight"], r["hex"]) for r in table(folder, "known_flights")}
+    obs = model.observations()
+    first_ac, first_fl = {}, {}
+    for o in obs:
+        first_ac[o["hex"]] = min(first_ac.get(o["hex"], o["time"]), o["time"])
+        if o["flight"] is not None:
+            k = (o["flight"], o["hex"])
+            first_fl[k] = min(first_fl.get(k, o["time"]), o["time"])
+    kept = model.position_history()
+    out = {}
+    for f in model.done:
+        key = (f["feed"], f["time"])
+        fo = [o for o in obs if (o["feed"], o["time"]) == key]
+        out[key] = [
+            len(f["elements"]),
+            sum(1 for o in fo if o["hex"] not in known_ac and first_ac[o["hex"]] == o["time"]),
+            len(fo),
+            sum(1 for o in fo if o["flight"] is not None and (o["flight"], o["hex"]) not in known_fl and first_fl[(o["flight"], o["hex"])] == o["time"]),
+            sum(1 for o in fo if o["flight"] is not None),
+            0,
+            0,
+        ]
+    for k in kept:
+        out[(k["feed"], k["time"])][5] += 1
+        if k["flight"] is None and k["final_flight"] is not None:
+            out[(k["feed"], k["known_at"])][6] += 1
+    return out

@@ -59,3 +59,9 @@ def test_aircraft_and_flight_history_match_model(spark, folder, model):
             pairs[k] = (min(a, o["time"]), max(b, o["time"]))
     expf = {(f, h, _naive(a), _naive(b)) for (f, h), (a, b) in pairs.items()}
     assert {tuple(r) for r in jobs.flight_history(spark, folder).collect()} == expf
+
+
+def test_load_counts_match_model(spark, folder, model):
+    exp = {(k[0], _naive(k[1])): tuple(v) for k, v in M.load_counts(model, folder).items()}
+    got = {(r.feed, r.time): tuple(r)[2:] for r in jobs.load_counts(spark, folder).collect()}
+    assert got == exp
