@@ -50,7 +50,7 @@ def load_failure(elements) -> F.Column:
 
 
 def snapshot_files(landed: DataFrame) -> DataFrame:
-    """Per landed file: parse results and the all-or-nothing load verdict (row-local)."""
+    """Per landed file: parse results and the all-or-nothing load outcome (row-local)."""
     docs = parsed_documents(landed)
     elements = F.coalesce(F.col("elements"), F.array())
     return evaluate_once(
