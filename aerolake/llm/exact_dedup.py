@@ -10,14 +10,33 @@ shared are compared byte by byte before they count as copies.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.config import scratch_path
 from aerolake.llm.text import ascii_lower, documents_of, mark_possible
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+#: State lives in RocksDB; each store closes after its commit, so that files are open only while they are written.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
+
+
+@contextmanager
+def state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings to queries that start inside, then put the session's own back."""
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    try:
+        for key, value in STATE_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def digested(docs: DataFrame) -> DataFrame:
@@ -32,14 +51,11 @@ def update_copies(arrivals: DataFrame, state_folder: str) -> None:
     arrivals: a stream with doc_id, text and locator (where the content is
     stored). A later call with the same folder reads only what is new.
     """
-    spark = arrivals.sparkSession
     keyed = arrivals.select("doc_id", "locator", F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256).alias("digest"))
     state = keyed.groupBy("digest").agg(
         F.max(F.struct("doc_id", "locator")).alias("retained"), F.count(F.lit(1)).alias("copies")
     )
-    before = spark.conf.get(STORE_SETTING, None)
-    spark.conf.set(STORE_SETTING, ROCKSDB)
-    try:
+    with state_settings(arrivals.sparkSession):
         run = (
             state.writeStream.format("noop")
             .outputMode("update")
@@ -48,11 +64,6 @@ def update_copies(arrivals: DataFrame, state_folder: str) -> None:
             .start()
         )
         run.awaitTermination()
-    finally:
-        if before is None:
-            spark.conf.unset(STORE_SETTING)
-        else:
-            spark.conf.set(STORE_SETTING, before)
 
 
 def retained_copies(spark: SparkSession, state_folder: str) -> DataFrame:
