@@ -8,10 +8,14 @@ texts, ids and spans to digests, so that runs can be compared.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import exact_dedup, line_dedup
+from aerolake.config import scratch_path
+from aerolake.llm import byte_bpe, decontaminate, exact_dedup, line_dedup, token_files
 from aerolake.sources.tables import read_table, table_path
 
 
@@ -25,3 +29,38 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses because many documents repeat them."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    found = decontaminate.benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return decontaminate.contaminated(found).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def token_archive(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token files and read them back. tokenizer: path of the tokenizer file."""
+    tokenizer = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = read_table(spark, folder, "documents")
+    manifest = token_files.write_tokens(docs, tokenizer.read_text(), end_id=2, folder=scratch_path(spark, "tokens"))
+    return token_files.read_tokens(manifest, with_ids=False)
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Encode every text by byte-level BPE and decode it again. ranks: path of the rank file."""
+    ranks = byte_bpe.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_bpe.encode_documents(read_table(spark, folder, "documents"), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = byte_bpe.decode_documents(encoded, ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
