@@ -11,13 +11,67 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.config import scratch_path
-from aerolake.llm import byte_bpe, decontaminate, exact_dedup, line_dedup, token_files
+from aerolake.llm import (
+    byte_bpe,
+    decontaminate,
+    exact_dedup,
+    language,
+    licenses,
+    line_dedup,
+    near_dedup,
+    quality,
+    token_files,
+    toxicity,
+)
+from aerolake.llm.labelled import in_fold
 from aerolake.sources.tables import read_table, table_path
 
+#: A document counts as good, or as toxic, from this probability on.
+LEAST_SCORE = 0.3
+
+
+def with_prediction(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality; a fifth of the documents is held out from training."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(F.col("doc_id"), 5, 0)
+    net = quality.train_quality(docs, read_table(spark, folder, "labels").filter(~held_out))
+    return with_prediction(quality.score_quality(docs, net), held_out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; a quarter of the documents is held out from training."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(F.col("doc_id"), 4, 2)
+    classifier = toxicity.train_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out))
+    return with_prediction(toxicity.score_toxicity(docs, classifier), held_out)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the language of every document; a quarter of the documents is held out from the dictionaries."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(F.col("doc_id"), 4, 2)
+    found = language.detect_language(docs, language.learn_dictionaries(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "certain")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licence notices each document carries, and how well the best one matches."""
+    found = licenses.find_licenses(read_table(spark, folder, "documents"))
+    names = F.array_sort(F.array_distinct("notices.license"))
+    best = F.coalesce(F.array_max("notices.dice"), F.lit(0.0))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_join(names, ",").alias("licenses"), best.alias("best_dice"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share four fifths of their word pairs, and keep one of each group."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), words=2, percent=80)
+
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which copy of each exactly repeated text stays."""

@@ -102,9 +102,9 @@ def without_lines(lines: Column, dropped: Column) -> Column:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batches: int = 4, folder: str | None = None
+    docs: DataFrame, *carried: str, min_docs: int = 5, min_chars: int = 40, batches: int = 4, folder: str | None = None
 ) -> DataFrame:
-    """doc_id, text without repeated lines, n_lines before dropping and n_dropped, for every document.
+    """doc_id, the carried columns, text without repeated lines, n_lines before dropping and n_dropped.
 
     A line whose key has min_chars code points or more and stands in min_docs
     documents or more stays only in the largest doc_id that holds it; there all its
@@ -114,7 +114,7 @@ def drop_repeated_lines(
     """
     spark = docs.sparkSession
     folder = folder or scratch_path(spark, "line-runs")
-    docs = documents_of(docs)
+    docs = documents_of(docs, *carried)
     known = docs.filter(F.col("doc_id").isNotNull())
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int").alias("batch")
     long_lines(known, min_chars).select("*", batch).write.partitionBy("batch").parquet(f"{folder}/lines")
@@ -130,17 +130,16 @@ def drop_repeated_lines(
 
     marked = mark_possible(docs, "doc_id", drops.select("doc_id"), "touched")
     size = F.size(F.split("text", "\n"))
-    whole = marked.filter(~F.col("touched")).select("doc_id", "text", size.alias("n_lines"), F.lit(0).alias("n_dropped"))
+    whole = marked.filter(~F.col("touched")).select("doc_id", *carried, "text", size.alias("n_lines"), F.lit(0).alias("n_dropped"))
     touched = marked.filter("touched").join(drops, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
     left = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(
         F.array_join(without_lines(F.col("lines"), F.col("dropped")), "\n")
     )
     cut = touched.select(
         "doc_id",
+        *carried,
         left.alias("text"),
         F.size("lines").alias("n_lines"),
         F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).alias("n_dropped"),
     )
-    return whole.unionByName(cut).select(
-        "doc_id", "text", F.col("n_lines").cast("long").alias("n_lines"), F.col("n_dropped").cast("long").alias("n_dropped")
-    )
+    return whole.unionByName(cut).withColumns({x: F.col(x).cast("long") for x in ("n_lines", "n_dropped")})

@@ -52,3 +52,14 @@ def mark_possible(rows: DataFrame, key: str, keys: DataFrame, flag: str, log2_bi
         .withColumn(flag, F.coalesce(bit == 1, F.lit(False)))
         .drop("filter_bucket", "filter_bits")
     )
+
+
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """docs less those whose doc_id is in dropped. Only rows that may be among them are shuffled.
+
+    Rows without a doc_id stay.
+    """
+    record = docs.select("doc_id", F.struct("*").alias("record"))
+    marked = mark_possible(record, "doc_id", dropped, "possible")
+    kept = marked.filter("possible").join(dropped.select("doc_id"), "doc_id", "left_anti")
+    return marked.filter("not possible").select("record.*").unionByName(kept.select("record.*"))
