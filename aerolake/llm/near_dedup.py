@@ -7,11 +7,13 @@
    that one alone. Wider bands pick closer partners, and each document keeps the
    few partners from the widest. The links found join most of every group.
 3. Buckets that still hold several groups are searched between those groups, in
-   blocks of bounded size: signatures are compared a batch of hashes at a time, and
-   a pair is dropped as soon as the posterior chance that it is similar enough falls
-   under MISS. What survives is checked on the full sets.
+   blocks of bounded size.
 4. Connected components of all confirmed links are the groups.
 
+Every comparison begins with the signatures, a batch of hashes at a time, and ends
+as soon as the posterior chance that the pair is similar enough falls under MISS.
+What survives is checked on the full sets.
+
 No step lists the pairs inside a group, so work follows the number of documents
 even when thousands are near copies of each other. With bands of 4 of 128 hashes,
 a pair at similarity 0.8 shares no bucket with a chance of 5 in 10**8.
@@ -58,7 +60,7 @@ FOLDED = np.array(
 )
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
-SET_SCHEMA = "id long, shingles array<long>"
+SET_SCHEMA = "id long, shingles binary"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -161,13 +163,13 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """The whole shingle sets of docs (id, text)."""
+    """The whole shingle sets of docs (id, text), as sorted 64-bit integers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch):
-                sets = [s.view(np.int64) for s in shingle_sets(part["text"], size)]
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+                sets = [s.tobytes() for s in shingle_sets(part["text"], size)]
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.binary())], ["id", "shingles"])
 
     return docs.select("id", "text").mapInArrow(run, SET_SCHEMA)
 
@@ -184,38 +186,36 @@ def buckets(sketches: DataFrame, width: int) -> DataFrame:
     return rows.join(shared.filter("n > 1").drop("n"), "bucket")
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, signatures: DataFrame | None, percent: int) -> DataFrame:
-    """Of pairs (a, b), those whose sets share at least percent/100 of their union.
+def similar(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the other sets share at least percent/100 of their union with this one."""
+    lengths = np.array([len(x) for x in others])
+    held = np.concatenate(others)
+    found = own[np.minimum(np.searchsorted(own, held), len(own) - 1)] == held
+    both = np.add.reduceat(found.astype(np.int64), np.cumsum(lengths) - lengths)
+    return 100 * both >= percent * (len(own) + lengths - both)
 
-    With signatures given, pairs are first pruned by their posterior chance.
-    """
-    needed = least_matches(percent / 100, MISS)
-    if signatures is not None:
-        left, right = (signatures.select(F.col("id").alias(x), F.col("signature").alias(f"sig_{x}")) for x in "ab")
 
-        def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    tables = [np.frombuffer(b"".join(batch[x].to_pylist()), np.uint32).reshape(-1, HASHES) for x in ("sig_a", "sig_b")]
-                    yield batch.select(["a", "b"]).take(pa.array(may_be_similar(*tables, needed)))
+def confirm(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Of pairs (a, b), those that are similar: pruned by their signatures, then checked on the full sets.
 
-        pairs = pairs.join(left, "a").join(right, "b").select("a", "b", "sig_a", "sig_b").mapInArrow(prune, "a long, b long")
-    left, right = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+    sketches: id, signature and shingles.
+    """
+    needed = least_matches(percent / 100, MISS)
+    left, right = (sketches.select(F.col("id").alias(x), F.struct("signature", "shingles").alias(f"of_{x}")) for x in "ab")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["set_a"], batch["set_b"], strict=True):
-                x, y = x.values.to_numpy(), y.values.to_numpy()
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for batch in filter(len, batches):
+            signs, sets = zip(*(batch[x].flatten() for x in ("of_a", "of_b")), strict=True)
+            rows = may_be_similar(*(np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(-1, HASHES) for x in signs), needed)
+            a, b = ([np.frombuffer(x[int(row)].as_buffer(), np.uint64) for row in rows] for x in sets)
+            keep = [similar(x, [y], percent)[0] for x, y in zip(a, b, strict=True)]
+            yield batch.select(["a", "b"]).take(pa.array(rows[np.array(keep, bool)]))
 
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long")
 
 
-def across_groups(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups that share a bucket and may be similar enough.
+def across_groups(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different groups that share a bucket, one for each document and other group.
 
     members: id, bucket and component. The largest group of a bucket is never compared
     with itself: its members go to blocks of their own, and each block meets the
@@ -234,7 +234,7 @@ def across_groups(members: DataFrame, signatures: DataFrame, percent: int) -> Da
     as_any = rows.withColumn("row", own(F.col("all_blocks"))).withColumn("column", F.explode(span(F.col("rest_blocks"))))
     as_rest = rows.filter("rest").withColumn("column", own(F.col("rest_blocks"))).withColumn("row", F.explode(span(F.col("all_blocks"))))
     sides = as_any.withColumn("side", F.lit(0)).unionByName(as_rest.withColumn("side", F.lit(1)))
-    cells = sides.select("bucket", "row", "column", "side", "id", "component").join(signatures, "id")
+    cells = sides.select("bucket", "row", "column", "side", "id", "component").join(sketches, "id")
     needed = least_matches(percent / 100, MISS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,25 +245,24 @@ def across_groups(members: DataFrame, signatures: DataFrame, percent: int) -> Da
                 yield compare(*sides)
 
     def compare(left: list[tuple], right: list[tuple]) -> pa.RecordBatch:
-        (ids, groups, signs), (others, other_groups, other_signs) = (
-            (
-                np.array([r[4] for r in side]),
-                np.array([r[5] for r in side]),
-                np.frombuffer(b"".join(r[6] for r in side), np.uint32).reshape(-1, HASHES),
-            )
-            for side in (left, right)
-        )
-        found = []
-        for at, group in enumerate(other_groups):
+        ids, groups = (np.array([row[place] for row in left]) for place in (4, 5))
+        signs, other_signs = (np.frombuffer(b"".join(r[6] for r in side), np.uint32).reshape(-1, HASHES) for side in (left, right))
+        links = []
+        for (*_, other, group, _, shingles), sign in zip(right, other_signs, strict=True):
             rows = np.flatnonzero(groups != group)
-            rows = rows[may_be_similar(signs[rows], np.broadcast_to(other_signs[at], (len(rows), HASHES)), needed)]
-            found.append(np.stack([np.minimum(ids[rows], others[at]), np.maximum(ids[rows], others[at])]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            rows = rows[may_be_similar(signs[rows], np.broadcast_to(sign, (len(rows), HASHES)), needed)]
+            for first in range(0, len(rows), 100):
+                part = rows[first : first + 100]
+                sets = [np.frombuffer(left[row][7], np.uint64) for row in part]
+                part = part[similar(np.frombuffer(shingles, np.uint64), sets, percent)]
+                links += [(int(ids[row]), other) for row in part[np.unique(groups[part], return_index=True)[1]]]
+        return pa.RecordBatch.from_arrays([pa.array([x[place] for x in links], pa.int64()) for place in (0, 1)], ["a", "b"])
 
     order = ["bucket", "row", "column", "side"]
-    placed = cells.repartition("bucket", "row", "column").sortWithinPartitions(*order).select(*order, "id", "component", "signature")
-    return placed.mapInArrow(search, "a long, b long").distinct()
+    placed = cells.repartition("bucket", "row", "column").sortWithinPartitions(*order).select(
+        *order, "id", "component", "signature", "shingles"
+    )
+    return placed.mapInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, folder: str | None = None) -> DataFrame:
@@ -301,12 +300,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, folder:
     pairs = nearest.select("id", F.explode("best.hub").alias("hub")).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
 
     texts = mark_possible(documents_of(docs).withColumnRenamed("doc_id", "id"), "id", involved, "involved").filter("involved")
-    sets = stored(full_sets(texts.join(involved, "id", "left_semi"), words), "sets")
-    links = stored(confirm(pairs.distinct(), sets, signatures, percent), "links")
+    sets = full_sets(texts.join(involved, "id", "left_semi"), words)
+    compared = stored(signatures.join(sets, "id"), "compared")
+    links = stored(confirm(pairs.distinct(), compared, percent), "links")
     groups = components(links, f"{folder}/groups")
 
     members = shared.select("id", "bucket").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = stored(confirm(across_groups(members, signatures, percent), sets, None, percent), "more-links")
+    more = stored(across_groups(members, compared, percent), "more-links")
     if not more.isEmpty():
         stars = groups.filter("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b"))
         groups = components(stars.unionByName(more), f"{folder}/all-groups")
