@@ -41,8 +41,8 @@ HAS_CHECKSUMS = 0x80
 FOOTER = np.dtype([("frames", "<u4"), ("descriptor", "u1"), ("magic", "<u4")])
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 
-#: Words whose ids a worker keeps; it starts anew when full.
-KEPT_WORDS = 200_000
+#: Words whose ids a worker keeps; when there are more, those not seen since the last time go.
+KEPT_WORDS = 300_000
 #: Characters that Python counts as white space and the tokenizer does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -61,19 +61,18 @@ def open_store(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else os.path.abspath(path))
 
 
-def write_file(path: str, documents: Iterator[tuple[int | None, np.ndarray]], width: int) -> tuple[int, int]:
+def write_file(path: str, documents: Iterator[tuple[int | None, bytes]], width: int) -> tuple[int, int]:
     """Write (doc_id, ids) in the given order; returns the numbers of documents and ids. width: bytes of an id."""
     store, place = open_store(path)
     store.create_dir(os.path.dirname(place), recursive=True)
     pack = zstandard.ZstdCompressor(level=3, write_checksum=True, write_content_size=True).compress
     doc_ids, entries, n_tokens = [], [], 0
     with store.open_output_stream(place, compression=None) as file:
-        for doc_id, ids in documents:
-            content = ids.astype(f"<u{width}").tobytes()
+        for doc_id, content in documents:
             file.write(frame := pack(content))
             doc_ids.append(-1 if doc_id is None else doc_id)
             entries.append((len(frame), len(content), checksum(content)))
-            n_tokens += len(ids)
+            n_tokens += len(content) // width
         file.write(frame := skippable(SKIPPABLE_IDS, bytes([width]) + pack(np.array(doc_ids, "<i8").tobytes())))
         table = np.array([*entries, (len(frame), 0, 0)], ENTRY)
         footer = np.array([(len(table), HAS_CHECKSUMS, SEEKABLE_MAGIC)], FOOTER)
@@ -118,31 +117,36 @@ class TokenFile:
         self.file.close()
 
 
-def word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
-    """Encode a text word by word, keeping the ids of words seen before.
+def word_encoder(tokenizer: Tokenizer, width: int) -> Callable[[str], bytes]:
+    """Encode a text word by word, keeping the ids of recent words; returns ids of `width` bytes each.
 
     For tokenizers that drop white space and split at it, as those with word ends
     do: there a word's ids do not depend on its neighbours.
     """
-    kept: dict[str, list[int]] = {}
+    packed = lambda encoding: np.array(encoding.ids, f"<u{width}").tobytes()
+    kept: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
 
-    def encode(text: str) -> list[int]:
+    def encode(text: str) -> bytes:
+        nonlocal kept, older
         if SEPARATORS.search(text):
-            return tokenizer.encode(text, add_special_tokens=False).ids
+            return packed(tokenizer.encode(text, add_special_tokens=False))
         if len(kept) > KEPT_WORDS:
-            kept.clear()
+            kept, older = {}, kept
         words = text.split()
-        new = list(set(words).difference(kept))
-        kept.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        return list(chain.from_iterable(map(kept.__getitem__, words)))
+        missing = set(words).difference(kept)
+        kept.update((word, older[word]) for word in missing.intersection(older))
+        new = list(missing.difference(older))
+        kept.update(zip(new, map(packed, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        return b"".join(map(kept.__getitem__, words))
 
     return encode
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(vocabulary: Broadcast) -> Callable[[str], list[int]]:
+def shared_encoder(vocabulary: Broadcast, width: int) -> Callable[[str], bytes]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker a core
-    return word_encoder(Tokenizer.from_str(vocabulary.value))
+    return word_encoder(Tokenizer.from_str(vocabulary.value), width)
 
 
 def write_tokens(docs: DataFrame, vocabulary: str, end_id: int, folder: str, width: int = 2) -> DataFrame:
@@ -157,13 +161,14 @@ def write_tokens(docs: DataFrame, vocabulary: str, end_id: int, folder: str, wid
     ordered = documents_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared_encoder(shared)
+        encode = shared_encoder(shared, width)
         rows = (row for b in batches for row in zip(b["doc_id"].to_pylist(), b["text"], strict=True))
         if (first := next(rows, None)) is None:
             return
         part = TaskContext.get().partitionId()
         file = f"{folder}/tokens-{part:06d}-{uuid.uuid4().hex[:8]}.zst"
-        documents = ((doc_id, np.array([*encode(text.as_py()), end_id])) for doc_id, text in chain([first], rows))
+        end = end_id.to_bytes(width, "little")
+        documents = ((doc_id, encode(text.as_py()) + end) for doc_id, text in chain([first], rows))
         yield pa.RecordBatch.from_pylist(
             [dict(zip(("part", "file", "n_docs", "n_tokens"), (part, file, *write_file(file, documents, width)), strict=True))],
             pa.schema([("part", pa.int32()), ("file", pa.string()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]),
