@@ -135,8 +135,8 @@ def word_encoder(tokenizer: Tokenizer, width: int) -> Callable[[str], bytes]:
             kept, older = {}, kept
         words = text.split()
         missing = set(words).difference(kept)
-        kept.update((word, older[word]) for word in missing.intersection(older))
-        new = list(missing.difference(older))
+        kept.update((word, older[word]) for word in missing if word in older)
+        new = [word for word in missing if word not in kept]
         kept.update(zip(new, map(packed, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
         return b"".join(map(kept.__getitem__, words))
 
