@@ -83,12 +83,14 @@ def snapshot_time(doc: Column) -> Column:
     """Event time from the top-level ``now`` (epoch seconds), rounded half away from zero.
 
     NULL when ``now`` is absent, null, or not a number; a string is not a number.
+    Every number that a timestamp can hold counts, such as milliseconds sent as
+    seconds, which give a year far ahead.
     """
     now = F.try_variant_get(doc, "$.now", "variant")
     secs = F.try_variant_get(doc, "$.now", "decimal(38,9)")
     rounded = F.round(secs, 0).cast("decimal(38,0)")
-    in_range = rounded.between(-62_135_596_800, 253_402_300_799)
-    return F.when(is_number(now) & in_range, F.timestamp_seconds(rounded.cast("bigint")))
+    storable = rounded.between(-9_223_372_036_854, 9_223_372_036_854)  # microseconds in 64 bits
+    return F.when(is_number(now) & storable, F.timestamp_seconds(rounded.cast("bigint")))
 
 
 def element_struct(e: Column) -> Column:

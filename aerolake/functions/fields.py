@@ -51,10 +51,14 @@ def mode_flag(present: Column) -> Column:
     return F.when(present, 1).otherwise(0)
 
 
+#: A decimal number as JSON and Python write it; Java's own parser would also take "450f" and "NaN".
+NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
+
+
 def numeric_violation(text: Column, field: Field) -> Column:
     """'not_numeric' or 'out_of_range' for a present value that cannot be stored, else NULL."""
     wide = as_number(text)
-    is_num = wide.isNotNull() | _try_cast(text, "double").isNotNull()
+    is_num = text.rlike(NUMBER)
     fits = _try_cast(wide, f"decimal({field.precision},{field.scale})").isNotNull()
     return (
         F.when(text.isNull(), None)

@@ -114,13 +114,6 @@ def violations(e):
             continue
         d = number(v)
         if d is None:
-            if isinstance(v, str):
-                try:
-                    float(v)
-                    out.append((f, "out_of_range"))
-                    continue
-                except ValueError:
-                    pass
             out.append((f, "not_numeric"))
         elif not fits(d, p, s):
             out.append((f, "out_of_range"))

@@ -10,7 +10,7 @@ from builders import T0, landed_table, snapshot, write_folder
 
 def _ledger(spark, tmp_path, docs):
     folder = write_folder(tmp_path, landed_table(docs))
-    return {r.landing_id: (r.status, r.reason) for r in jobs.ingest_snapshot_ledger(spark, folder).collect()}
+    return {r.landing_id: (r.status, r.reason) for r in jobs.ingest_snapshot_ledger(spark, folder).select("landing_id", "status", "reason").collect()}
 
 
 def test_lax_json_forms(spark, tmp_path):
@@ -47,6 +47,19 @@ def test_snapshot_time_rounds_half_away_from_zero(spark, tmp_path):
     assert got == {1: T0 + 1, 2: T0}
 
 
+def test_times_far_ahead_are_loaded(spark, tmp_path):
+    # Milliseconds sent as seconds: a made-up clock error, not a missing time.
+    got = _ledger(spark, tmp_path, [("rx1", snapshot(T0 * 1000, [])), ("rx1", snapshot(10**15, []))])
+    assert got == {1: ("DONE", None), 2: ("REJECTED", "no_time")}
+
+
+def test_text_that_is_no_number(spark, tmp_path):
+    values = {"gs": "450f", "track": "NaN", "rc": "1e9", "nic": " 7 "}
+    folder = write_folder(tmp_path, landed_table([("rx1", snapshot(T0, [{"hex": "a00001", "lat": 1.0, "alt_baro": 100, **values}]))]))
+    got = {r.field: r.reason for r in jobs.value_violations(spark, folder).collect()}
+    assert got == {"gs": "not_numeric", "track": "not_numeric", "rc": "out_of_range"}
+
+
 def test_bad_values_fail_the_whole_snapshot(spark, tmp_path):
     pos = {"lat": 1.0, "alt_baro": 100}
     docs = [
