@@ -24,7 +24,9 @@ LOG2_BUCKETS = 20
 LEAST_RATIO = 1.5
 
 SAMPLE_SIZE = 6000
-STEPS = 150
+#: Texts of one training step, and how often training goes through the sample.
+BATCH_TEXTS = 500
+PASSES = 12
 
 LOWER = np.array([b + 32 if chr(b) in string.ascii_uppercase else b for b in range(256)], np.uint8)
 
@@ -39,6 +41,12 @@ def grams(content: np.ndarray, order: int) -> np.ndarray:
     return (mixed >> np.uint64(64 - LOG2_BUCKETS)).astype(np.int64)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values, each once. Sorting beats the hash table of np.unique on millions of numbers."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def features(texts: list[str] | pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Text numbers and features, each pair once, sorted; only features marked in wanted, if given."""
     content, starts = flat_texts(texts)
@@ -49,8 +57,8 @@ def features(texts: list[str] | pa.Array, wanted: np.ndarray | None = None) -> t
         at = np.arange(len(found)) if wanted is None else np.flatnonzero(wanted[found])
         text = np.searchsorted(starts, at, "right") - 1
         whole = at + order <= starts[text + 1]  # not across the end of a text
-        pairs.append(np.unique(text[whole] << LOG2_BUCKETS | found[at[whole]]))
-    pairs = np.unique(np.concatenate(pairs))
+        pairs.append(text[whole] << LOG2_BUCKETS | found[at[whole]])
+    pairs = distinct(np.concatenate(pairs))
     return pairs >> LOG2_BUCKETS, pairs & ((1 << LOG2_BUCKETS) - 1)
 
 
@@ -64,38 +72,38 @@ class Classifier:
         return logistic(np.bincount(text, self.weights[feature], len(texts)) + self.bias)
 
 
-def train(sample: list[tuple[str, int]], steps: int = STEPS) -> Classifier:
-    """Fit on (text, 1 if toxic)."""
+def train(sample: list[tuple[str, int]], passes: int = PASSES) -> Classifier:
+    """Fit on (text, 1 if toxic), in batches of BATCH_TEXTS in the order given."""
     size = 1 << LOG2_BUCKETS
     target = np.array([label for _, label in sample], np.float64)
     if not 0 < target.sum() < len(target):
         return Classifier(np.zeros(size, np.float32), float(20 * target[:1].sum() - 10))
-    parts = range(0, len(sample), 500)
-    counts = np.zeros((2, size))
-    for first in parts:
-        text, feature = features([t for t, _ in sample[first : first + 500]])
-        for label in (0, 1):
-            counts[label] += np.bincount(feature[target[first + text] == label], minlength=size)
+    batches, counts = [], np.zeros((2, size))
+    for first in range(0, len(sample), BATCH_TEXTS):
+        wanted = target[first : first + BATCH_TEXTS]
+        text, feature = (x.astype(np.int32) for x in features([t for t, _ in sample[first : first + BATCH_TEXTS]]))
+        batches.append((wanted, text, feature))
+        toxic = np.bincount(feature, wanted[text], size)
+        counts += [np.bincount(feature, minlength=size) - toxic, toxic]
     shares = (counts + 1) / (np.array([[(target == 0).sum()], [target.sum()]]) + 2)
     ratio = np.log(shares[1] / shares[0])
     ratio[(np.abs(ratio) < LEAST_RATIO) | (counts.sum(axis=0) < 3)] = 0
 
-    pairs = [features([t for t, _ in sample[first : first + 500]], ratio != 0) for first in parts]
-    text = np.concatenate([first + t for first, (t, _) in zip(parts, pairs, strict=True)])
-    used, feature = np.unique(np.concatenate([f for _, f in pairs]), return_inverse=True)
-    scale = ratio[used][feature]
+    used = np.flatnonzero(ratio)
+    scale, place = ratio[used], np.cumsum(ratio != 0) - 1
+    batches = [(y, text[ratio[f] != 0], place[f[ratio[f] != 0]]) for y, text, f in batches]
     weights, bias = np.full(len(used), 0.02), float(np.log(target.mean() / (1 - target.mean())))
     mean, square = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
-    for step in range(1, steps + 1):
-        error = (logistic(np.bincount(text, weights[feature] * scale, len(target)) + bias) - target) / len(target)
-        slope = np.append(np.bincount(feature, error[text] * scale, len(used)) + 1e-5 * weights, error.sum())
+    for step, (y, text, feature) in enumerate(batches * passes, 1):
+        error = (logistic(np.bincount(text, (weights * scale)[feature], len(y)) + bias) - y) / len(y)
+        slope = np.append(np.bincount(feature, error[text], len(used)) * scale + 1e-5 * weights, error.sum())
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         move = 0.01 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights -= move[:-1]
         bias -= move[-1]
     learned = np.zeros(size, np.float32)
-    learned[used] = weights * ratio[used]
+    learned[used] = weights * scale
     return Classifier(learned, float(bias))
 
 
