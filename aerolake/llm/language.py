@@ -33,6 +33,8 @@ LEAST_MARGIN = 0.02
 #: Learned from at most so many documents of each language, and so many characters of each.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_CHARS = 2000
+#: Ids are hashed to so many values when the sample is chosen.
+HASH_PARTS = 1 << 40
 
 LETTER = regex.compile(r"\p{L}")
 #: ASCII signs and digits tell nothing about a language.
@@ -47,8 +49,13 @@ def plain(text: str) -> bytes:
 def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     """Dictionary content of every language in docs (doc_id, text, lang), from a sample chosen by hashed id."""
     known = docs.filter("lang is not null and text is not null")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = known.select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).withColumn("rank", rank)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(HASH_PARTS))
+    # Of a frequent language only ids with low hashes are ranked: about twice as many as are needed.
+    share = F.broadcast(known.groupBy("lang").agg((2 * SAMPLE_DOCUMENTS * HASH_PARTS / F.count("lang")).alias("below")))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    text = F.substring("text", 1, SAMPLE_CHARS).alias("text")
+    likely = known.select("doc_id", "lang", text, place.alias("place")).join(share, "lang").filter("place < below")
+    sample = likely.withColumn("rank", rank)
     texts: dict[str, list[bytes]] = {}
     for lang, text in sample.filter(F.col("rank") <= SAMPLE_DOCUMENTS).orderBy("lang", "rank").select("lang", "text").collect():
         texts.setdefault(lang, []).append(plain(text))
