@@ -24,9 +24,9 @@ LOG2_BUCKETS = 20
 LEAST_RATIO = 1.5
 
 SAMPLE_SIZE = 6000
-#: Texts of one training step, and how often training goes through the sample.
+#: Texts of one training step, and the number of steps, which go through the sample in turn.
 BATCH_TEXTS = 500
-PASSES = 12
+STEPS = 150
 
 LOWER = np.array([b + 32 if chr(b) in string.ascii_uppercase else b for b in range(256)], np.uint8)
 
@@ -72,7 +72,7 @@ class Classifier:
         return logistic(np.bincount(text, self.weights[feature], len(texts)) + self.bias)
 
 
-def train(sample: list[tuple[str, int]], passes: int = PASSES) -> Classifier:
+def train(sample: list[tuple[str, int]], steps: int = STEPS) -> Classifier:
     """Fit on (text, 1 if toxic), in batches of BATCH_TEXTS in the order given."""
     size = 1 << LOG2_BUCKETS
     target = np.array([label for _, label in sample], np.float64)
@@ -94,7 +94,8 @@ def train(sample: list[tuple[str, int]], passes: int = PASSES) -> Classifier:
     batches = [(y, text[ratio[f] != 0], place[f[ratio[f] != 0]]) for y, text, f in batches]
     weights, bias = np.full(len(used), 0.02), float(np.log(target.mean() / (1 - target.mean())))
     mean, square = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
-    for step, (y, text, feature) in enumerate(batches * passes, 1):
+    for step in range(1, steps + 1):
+        y, text, feature = batches[step % len(batches)]
         error = (logistic(np.bincount(text, (weights * scale)[feature], len(y)) + bias) - y) / len(y)
         slope = np.append(np.bincount(feature, error[text], len(used)) * scale + 1e-5 * weights, error.sum())
         mean += 0.1 * (slope - mean)
