@@ -1,17 +1,24 @@
 """Finds licence notices in texts by comparing passages with templates.
 
-A passage is one or more whole lines that follow each other. Passage and template
+A passage is any span of words, within a line or over several. Passage and template
 are reduced to their sets of word bigrams, and match when the Dice coefficient,
-twice the shared bigrams over the sum of both sizes, reaches a threshold. A set of
-b bigrams can only reach threshold t with one of a when t*a <= (2-t)*b and
-t*b <= (2-t)*a; these bounds rule out most templates before sets are compared.
+twice the shared bigrams over the sum of both sizes, reaches a threshold t. That is
+so when 2*shared - t*(size of passage + size of template) is not negative. This
+margin is a sum over the distinct bigrams of the passage, so a tree of partial sums
+gives the best end for every start without comparing all pairs. It also grows with
+the template: a licence text counts before the short notice that it quotes.
 """
 
 from __future__ import annotations
 
+import heapq
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
+from itertools import accumulate, repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -47,63 +54,158 @@ def bigrams(words: list[bytes]) -> Bigrams:
     return frozenset(zip(words, words[1:], strict=False))
 
 
-def dice(a: Bigrams, b: Bigrams) -> float:
-    return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
-
-
 @dataclass(frozen=True)
 class Notice:
+    """first_line counts from 0; n_lines are the lines that the passage touches."""
+
     license: str
     dice: float
     first_line: int
     n_lines: int
 
 
+class BestEnds:
+    """Weights of places in a row, and the end at which their sum from the left is highest."""
+
+    NONE = -(1 << 62)
+
+    def __init__(self, places: int) -> None:
+        self.leaves = 1 << max(places - 1, 0).bit_length()
+        self.total = [0] * (2 * self.leaves)
+        self.best = [self.NONE] * (2 * self.leaves)
+        self.end = [0] * (2 * self.leaves)
+
+    def put(self, place: int, weight: int | None) -> None:
+        """None takes the weight away."""
+        total, best, end = self.total, self.best, self.end
+        node = place + self.leaves
+        total[node], best[node], end[node] = weight or 0, self.NONE if weight is None else weight, place
+        while node > 1:
+            node >>= 1
+            left, right = 2 * node, 2 * node + 1
+            total[node] = total[left] + total[right]
+            through = total[left] + best[right]
+            best[node], end[node] = (through, end[right]) if through > best[left] else (best[left], end[left])
+
+    def highest(self) -> tuple[int, int]:
+        return self.best[1], self.end[1]
+
+
 class Scanner:
     """Compares the passages of one text after the other with fixed templates."""
 
     def __init__(self, templates: list[tuple[str, str]], least: float = LEAST_DICE) -> None:
-        self.templates = [(name, grams) for name, text in templates if (grams := bigrams(words_of(text)))]
-        self.known = {gram for _, grams in self.templates for gram in grams}
-        self.least = least
-        self.largest = max((len(g) for _, g in self.templates), default=0) * (2 - least) / least
-
-    def best(self, passage: Bigrams) -> tuple[float, str]:
-        """The highest Dice coefficient, and of equal ones the last name."""
-        t, size = self.least, len(passage)
-        near = (x for x in self.templates if t * len(x[1]) <= (2 - t) * size and t * size <= (2 - t) * len(x[1]))
-        return max(((dice(passage, grams), name) for name, grams in near), default=(0.0, ""))
+        # Of templates with the same bigrams the last name counts, and of equal matches as well.
+        named = {grams: name for name, text in sorted(templates) if (grams := bigrams(words_of(text)))}
+        self.templates = sorted(((name, grams) for grams, name in named.items()), key=lambda x: (x[0], len(x[1])), reverse=True)
+        ratio = Fraction(str(least))
+        self.loss, self.gain = ratio.numerator, 2 * ratio.denominator - ratio.numerator
+        sizes = np.array([len(grams) for _, grams in self.templates], np.int64)
+        #: Shared bigrams that a match has at least, and other ones that it has at most.
+        self.needed = -(-self.loss * sizes // self.gain)
+        self.spare = (self.gain - self.loss) * sizes // self.loss
+        # Words count from 1, so that a pair with an unknown word, 0, is no template's pair.
+        self.numbers = {w: i for i, w in enumerate(sorted({w for _, grams in self.templates for g in grams for w in g}), 1)}
+        coded = [self.pairs([self.numbers[w] for g in grams for w in g])[::2] for _, grams in self.templates]
+        everything = np.concatenate(coded) if coded else np.empty(0, np.int64)
+        self.known, place = np.unique(everything, return_inverse=True)
+        self.owners = np.repeat(np.arange(len(coded)), sizes)[np.argsort(place, kind="stable")]
+        self.heads = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=len(self.known)))]).astype(np.int64)
+        self.coded = [np.searchsorted(self.known, x) for x in coded]
+
+    def pairs(self, numbers: list[int] | np.ndarray) -> np.ndarray:
+        numbers = np.asarray(numbers, np.int64)
+        return numbers[:-1] * (len(self.numbers) + 1) + numbers[1:]
 
     def scan(self, text: str) -> list[Notice]:
-        """Notices in text order. Of passages that overlap, the best match counts, then the first and shortest."""
-        lines = [words_of(line) for line in text.split("\n")]
-        # A passage matches best when its first and last lines add shared bigrams, so others need not begin one.
-        starts = [i for i, words in enumerate(lines) if words and self.may_begin(lines, i)]
+        """Notices in text order. Of passages that overlap, the one with the highest margin counts, then the first and shortest."""
+        words = words_of(text)
+        if len(words) < 2 or not len(self.known):
+            return []
+        pairs = self.pairs(np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words)))
+        slots = np.minimum(np.searchsorted(self.known, pairs), len(self.known) - 1)
+        slots[self.known[slots] != pairs] = -1
+        possible = self.possible(np.unique(slots[slots >= 0]))
+        if not len(possible):
+            return []
+        seen: dict[tuple[bytes, bytes], int] = {}
+        grams = [seen.setdefault(gram, len(seen)) for gram in zip(words, words[1:], strict=False)]
+        matches = [(-m, first, last, k) for k in possible.tolist() for m, first, last in self.matches(k, grams, slots)]
+        spans = self.apart(matches, grams, slots)
+        ends = list(accumulate(len(words_of(line)) for line in text.split("\n"))) if spans else []
         found = []
-        for first in starts:
-            words: list[bytes] = []
-            for last in range(first, len(lines)):
-                words = words + lines[last]
-                passage = bigrams(words)
-                if len(passage) > self.largest:
-                    break
-                if lines[last]:
-                    score, name = self.best(passage)
-                    if score >= self.least:
-                        found.append(Notice(name, score, first, last - first + 1))
-        kept: list[Notice] = []
-        for notice in sorted(found, key=lambda n: (-n.dice, n.first_line, n.n_lines)):
-            end = notice.first_line + notice.n_lines
-            if all(end <= k.first_line or k.first_line + k.n_lines <= notice.first_line for k in kept):
-                kept.append(notice)
-        return sorted(kept, key=lambda n: n.first_line)
-
-    def may_begin(self, lines: list[list[bytes]], first: int) -> bool:
-        """Whether the line, with the first word after it, holds a template's bigram and is not too long."""
-        words = lines[first]
-        if len(words) == 1:
-            words = words + next((line for line in lines[first + 1 :] if line), [])[:1]
-        return not self.known.isdisjoint(zip(words, words[1:], strict=False))
+        for first, last, k in spans:
+            name, template = self.templates[k]
+            passage = bigrams(words[first : last + 2])
+            line = bisect_right(ends, first)
+            score = 2 * len(passage & template) / (len(passage) + len(template))
+            found.append(Notice(name, score, line, bisect_right(ends, last + 1) - line + 1))
+        return found
+
+    def possible(self, present: np.ndarray) -> np.ndarray:
+        """Templates of which the text holds enough bigrams, wherever they stand."""
+        heads, counts = self.heads[present], self.heads[present + 1] - self.heads[present]
+        rows = np.repeat(heads - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return np.flatnonzero(np.bincount(self.owners[rows], minlength=len(self.templates)) >= self.needed)
+
+    def matches(self, k: int, grams: list[int], slots: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(margin, first, last) of the best passage from each place where one begins. Places are those of bigrams."""
+        hits = np.flatnonzero(np.isin(slots, self.coded[k]))
+        spare = int(self.spare[k])
+        wide = np.flatnonzero(np.diff(hits) > spare + 1)
+        # No passage reaches over more other bigrams than a match may have; most gaps show that at their beginning.
+        cuts = [
+            i + 1
+            for i, start, end in zip(wide.tolist(), (hits[wide] + 1).tolist(), hits[wide + 1].tolist(), strict=True)
+            if len(set(grams[start : start + spare + 1])) > spare or len(set(grams[start:end])) > spare
+        ]
+        for a, b in zip([0, *cuts], [*cuts, len(hits)], strict=True):
+            if b - a >= self.needed[k] and len(np.unique(slots[hits[a:b]])) >= self.needed[k]:
+                yield from self.best_ends(k, grams, int(hits[a]), int(hits[b - 1]) + 1, set(hits[a:b].tolist()))
+
+    def best_ends(self, k: int, grams: list[int], start: int, end: int, hits: set[int]) -> Iterator[tuple[int, int, int]]:
+        tree, following = BestEnds(end - start), {}
+        base = self.loss * len(self.templates[k][1])
+        for place in range(end - 1, start - 1, -1):
+            # Only the first of equal bigrams counts.
+            if (again := following.get(grams[place])) is not None:
+                tree.put(again - start, None)
+            following[grams[place]] = place
+            tree.put(place - start, self.gain if place in hits else -self.loss)
+            if place in hits:
+                total, last = tree.highest()
+                if total >= base:
+                    yield total - base, place, start + last
+
+    def apart(self, matches: list[tuple[int, int, int, int]], grams: list[int], slots: np.ndarray) -> list[tuple[int, int, int]]:
+        """(first, last, template) of the matches that stay, in text order. One that reaches into a better one is cut before it."""
+        heapq.heapify(matches)
+        kept: list[tuple[int, int, int]] = []
+        while matches:
+            _, first, last, k = heapq.heappop(matches)
+            at = bisect_right(kept, (first, len(grams), 0))
+            if at and kept[at - 1][1] + 1 >= first:
+                continue
+            limit = kept[at][0] - 1 if at < len(kept) else len(grams)  # a bigram reaches one word further
+            if last < limit:
+                kept.insert(at, (first, last, k))
+            elif limit - first >= self.needed[k]:
+                hits = np.flatnonzero(np.isin(slots[first:limit], self.coded[k])) + first
+                matches_here = self.best_end(k, grams[first:limit], {int(x) - first for x in hits})
+                if matches_here:
+                    heapq.heappush(matches, (-matches_here[0], first, first + matches_here[1], k))
+        return kept
+
+    def best_end(self, k: int, grams: list[int], hits: set[int]) -> tuple[int, int] | None:
+        """(margin, last) of the best passage that begins at the first of grams."""
+        total, best, seen = -self.loss * len(self.templates[k][1]), (-1, 0), set()
+        for place, gram in enumerate(grams):
+            if gram not in seen:
+                seen.add(gram)
+                total += self.gain if place in hits else -self.loss
+                if total > best[0]:
+                    best = total, place
+        return best if best[0] >= 0 else None
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = NOTICES, least: float = LEAST_DICE) -> DataFrame:

@@ -1,0 +1,53 @@
+"""Licence notices: where they are found, and the best passages against all passages."""
+
+from __future__ import annotations
+
+import random
+
+from aerolake.llm.decontaminate import words_of
+from aerolake.llm.licenses import NOTICES, Scanner, bigrams
+
+
+def found(text, templates=NOTICES):
+    return [(n.license, n.first_line, n.n_lines) for n in Scanner(templates).scan(text)]
+
+
+def test_notice_inside_a_longer_line():
+    text = "The tool was written in spring by two people. Released under the MIT License. Send your questions to the list."
+    assert found(text) == [("MIT", 0, 1)]
+    assert found("A first line.\n" + text + " Licensed under CC BY 4.0. Thanks.") == [("MIT", 1, 1), ("CC-BY-4.0", 1, 1)]
+
+
+def test_notice_over_lines_and_repeated():
+    assert found("Intro\n\nReleased under\n the MIT\nLicense. More text") == [("MIT", 2, 3)]
+    assert found("Released under the MIT License. " * 3000) == [("MIT", 0, 1)] * 3000
+
+
+def all_pairs(words, templates):
+    """Every passage against every template, by the definition of the margin in hundredths of 0.85."""
+    spans = []
+    for first in range(len(words)):
+        for last in range(first + 2, len(words) + 1):
+            passage = bigrams(words[first:last])
+            for name, text in templates:
+                template = bigrams(words_of(text))
+                margin = 200 * len(passage & template) - 85 * (len(passage) + len(template))
+                if margin >= 0:
+                    spans.append((-margin, first, last, name))
+    kept = []
+    for _, first, last, name in sorted(spans):
+        if all(last <= a or b <= first for a, b, _ in kept):
+            kept.append((first, last, name))
+    return sorted(kept)
+
+
+def test_best_passages_equal_all_pairs():
+    rng = random.Random(5)
+    templates = [("B", "a b c d e f g h"), ("A", "d e a c b a d")]  # made-up words
+    for _ in range(150):
+        words = []
+        while len(words) < 40:
+            words += rng.choice(["a b c d e f g h", "d e a c b a d", "a b c", "x", "y z", "e f g h", "c d"]).split()
+        text = "\n".join(words)
+        got = [(n.first_line, n.first_line + n.n_lines) for n in Scanner(templates).scan(text)]
+        assert got == [(a, b) for a, b, _ in all_pairs(words_of(text), templates)]
