@@ -23,26 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aerolake.llm.decontaminate import words_of
+from aerolake.llm.license_templates import license_templates
 from aerolake.llm.text import documents_of
 
 LEAST_DICE = 0.85
 
-#: Short notices by which texts name their licence, by SPDX identifier.
-NOTICES = [
-    ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-2-Clause", "Released under the 2-Clause BSD License."),
-    ("BSD-3-Clause", "Released under the 3-Clause BSD License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
-]
-
 Bigrams = frozenset[tuple[bytes, bytes]]
 FOUND_SCHEMA = "doc_id long, notices array<struct<license: string, dice: double, first_line: int, n_lines: int>>"
 FOUND_TYPE = pa.list_(
@@ -208,9 +193,12 @@ class Scanner:
         return best if best[0] >= 0 else None
 
 
-def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = NOTICES, least: float = LEAST_DICE) -> DataFrame:
-    """doc_id and the licence notices of every document; none for null and empty texts. Each row comes back once."""
-    scanner = Scanner(templates, least)
+def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = LEAST_DICE) -> DataFrame:
+    """doc_id and the licence notices of every document; none for null and empty texts. Each row comes back once.
+
+    templates: (licence, text); by default all of license_templates().
+    """
+    scanner = Scanner(license_templates() if templates is None else templates, least)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
