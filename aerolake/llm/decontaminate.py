@@ -9,6 +9,9 @@ rarest in the whole corpus to the most frequent; most windows end at the first.
 
 Segments are independent, so neither building nor searching shuffles text, and a
 document of any length or a passage that every document shares stays linear.
+
+Every task holds the windows that it looks for. A large benchmark is therefore
+searched in parts, and the words that any part hits are united by their positions.
 """
 
 from __future__ import annotations
@@ -16,11 +19,12 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.config import scratch_path
@@ -31,12 +35,16 @@ WINDOW = 13
 REACH = 26
 #: Text bytes of one index segment; a longer document is a segment of its own.
 SEGMENT_BYTES = 8 << 20
-#: Benchmark text that one call takes, since every task holds its windows.
+#: Benchmark text that is searched at once, since every task holds its windows.
 BENCHMARK_BYTES = 8 << 20
 
 SEGMENT_SCHEMA = "doc_ids array<long>, lengths array<int>, terms array<int>, counts array<int>, steps array<int>"
 SEGMENT_COLUMNS = ["doc_ids", "lengths", "terms", "counts", "steps"]
-MATCH_SCHEMA = "doc_id long, n_words long, n_hit long, items array<string>, near_items array<string>"
+MATCH_COLUMNS = ["doc_id", "n_words", "n_hit", "items", "near_items"]
+#: spans are the hit words as ranges of places in the document, apart and in order.
+MATCH_SCHEMA = (
+    "doc_id long, n_words long, n_hit long, items array<string>, near_items array<string>, spans array<struct<start: int, end: int>>"
+)
 
 #: Word bytes are digits, letters and everything outside ASCII; A-Z becomes a-z, all else a space.
 WORD_BYTES = bytes(
@@ -102,8 +110,8 @@ def segment(doc_ids: list[int | None], words: list[list[bytes]], terms: dict[byt
     return pa.RecordBatch.from_arrays(columns, SEGMENT_COLUMNS)
 
 
-def index_documents(docs: DataFrame, terms: dict[bytes, int], path: str) -> DataFrame:
-    """Store the positional index of docs at path and return it."""
+def positional_index(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
+    """The positional index of docs, not stored yet."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, words, size = [], [], 0
@@ -118,7 +126,12 @@ def index_documents(docs: DataFrame, terms: dict[bytes, int], path: str) -> Data
         if ids:
             yield segment(ids, words, terms)
 
-    documents_of(docs).mapInArrow(build, SEGMENT_SCHEMA).write.parquet(path)
+    return documents_of(docs).mapInArrow(build, SEGMENT_SCHEMA)
+
+
+def index_documents(docs: DataFrame, terms: dict[bytes, int], path: str) -> DataFrame:
+    """Store the positional index of docs at path and return it."""
+    positional_index(docs, terms).write.parquet(path)
     return docs.sparkSession.read.schema(SEGMENT_SCHEMA).parquet(path)
 
 
@@ -164,6 +177,16 @@ class Postings:
         return places
 
 
+def spans_of(inside: np.ndarray, starts_at: np.ndarray) -> pa.Array:
+    """The runs of true places as ranges in each document. No run crosses from one document to the next."""
+    turns = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = turns[::2], turns[1::2]
+    doc = np.searchsorted(starts_at, starts, "right") - 1
+    offsets = np.searchsorted(doc, np.arange(len(starts_at) + 1)).astype(np.int32)
+    ranges = [pa.array(x - starts_at[doc], pa.int32()) for x in (starts, ends)]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(ranges, ["start", "end"]))
+
+
 def search(index: DataFrame, phrases: Phrases) -> DataFrame:
     """Match every window against every segment; one row per document."""
     frequency = (
@@ -172,7 +195,9 @@ def search(index: DataFrame, phrases: Phrases) -> DataFrame:
         .agg(F.sum("t.counts").alias("n"))
     )
     count = dict(map(tuple, frequency.collect()))  # one row per benchmark term, which BENCHMARK_BYTES bounds
-    rarity = lambda term: (count.get(term, 0), term)
+    words = list(phrases.terms)
+    # Equally rare terms go by their bytes, so that the order and the parts of a benchmark make no difference.
+    rarity = lambda term: (count.get(term, 0), words[term])
     lookups = [
         (sorted(((t, i) for i, t in enumerate(window)), key=lambda p: rarity(p[0])), len(window), items)
         for window, items in phrases.windows.items()
@@ -203,34 +228,100 @@ def search(index: DataFrame, phrases: Phrases) -> DataFrame:
         for item, terms in anchors.items():
             for doc in np.unique(np.searchsorted(starts_at, postings.near(terms, REACH), "right") - 1):
                 near[doc].add(item)
-        covered = np.concatenate([[0], np.cumsum(np.cumsum(edges) > 0)])
+        inside = np.cumsum(edges) > 0
+        covered = np.concatenate([[0], np.cumsum(inside)])
         hit = covered[starts_at + lengths] - covered[starts_at]
         texts = pa.list_(pa.string())
         return pa.RecordBatch.from_arrays(
-            [doc_ids, pa.array(lengths), pa.array(hit), pa.array(map(sorted, exact), texts), pa.array(map(sorted, near), texts)],
-            ["doc_id", "n_words", "n_hit", "items", "near_items"],
+            [
+                doc_ids,
+                pa.array(lengths),
+                pa.array(hit),
+                pa.array(map(sorted, exact), texts),
+                pa.array(map(sorted, near), texts),
+                spans_of(inside, starts_at),
+            ],
+            [*MATCH_COLUMNS, "spans"],
         )
 
     return index.mapInArrow(match, MATCH_SCHEMA)
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, folder: str | None = None) -> DataFrame:
+def benchmark_parts(items: DataFrame, part_bytes: int) -> Iterator[list[tuple[str, str]]]:
+    """(item, text) in parts of at most part_bytes of text. Rows of one item stay together; a longer item is a part of its own."""
+    part: list[tuple[str, str]] = []
+    size = 0
+    for _, rows in groupby(map(tuple, items.orderBy("item").toLocalIterator()), key=lambda row: row[0]):
+        whole = list(rows)
+        length = sum(len(text.encode()) for _, text in whole)
+        if part and size + length > part_bytes:
+            yield part
+            part, size = [], 0
+        part += whole
+        size += length
+    if part:
+        yield part
+
+
+def united_length(spans: Column) -> Column:
+    """How many places lie in any of the spans, which may overlap."""
+    start = F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).alias("end"))
+
+    def add(done: Column, span: Column) -> Column:
+        more = F.greatest(span["end"] - F.greatest(done["end"], span["start"]), F.lit(0))
+        return F.struct((done["hit"] + more).alias("hit"), F.greatest(done["end"], span["end"]).alias("end"))
+
+    return F.aggregate(F.array_sort(spans), start, add, lambda done: done["hit"])
+
+
+def search_parts(docs: DataFrame, parts: Iterator[list[tuple[str, str]]], window: int, folder: str) -> DataFrame:
+    """Search for one part of the benchmark after the other, and unite what they find in each document."""
+    spark = docs.sparkSession
+    # Rows may repeat a doc_id, so each gets a number that stays the same for all parts.
+    documents_of(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+    stored = spark.read.parquet(f"{folder}/documents")
+    numbered = stored.select(F.col("row").alias("doc_id"), "text")
+    paths = []
+    for part in parts:
+        phrases = phrases_of(part, window)
+        index = positional_index(numbered, phrases.terms).persist(StorageLevel.DISK_ONLY)
+        found = search(index, phrases)
+        if paths:  # the first part has a row for every document
+            found = found.filter((F.size("items") > 0) | (F.size("near_items") > 0))
+        paths.append(f"{folder}/matches-{len(paths)}")
+        found.write.parquet(paths[-1])
+        index.unpersist()
+    every = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+    united = (
+        spark.read.schema(MATCH_SCHEMA)
+        .parquet(*paths)
+        .groupBy(F.col("doc_id").alias("row"))
+        .agg(F.max("n_words").alias("n_words"), every("items"), every("near_items"), every("spans"))
+        .withColumn("n_hit", united_length(F.col("spans")))
+    )
+    return stored.select("row", "doc_id").join(united, "row").select(MATCH_COLUMNS)
+
+
+def benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, folder: str | None = None, part_bytes: int = BENCHMARK_BYTES
+) -> DataFrame:
     """doc_id, n_words, n_hit, items and near_items for every document.
 
     n_hit counts the document's words inside any occurrence of a benchmark window.
     items are the benchmark items with a window that occurs; near_items those whose
     three rarest terms meet within REACH words. Null and empty texts have no words.
     Each row comes back once, also where rows repeat a doc_id; items that share an
-    id count as one.
+    id count as one. A benchmark of more than part_bytes of text is searched in parts,
+    with the same result.
     """
     spark: SparkSession = docs.sparkSession
     folder = folder or scratch_path(spark, "positional-index")
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").filter("text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if size > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; check it in parts of at most {BENCHMARK_BYTES}")
+    if size > part_bytes:
+        return search_parts(docs, benchmark_parts(items, part_bytes), window, folder)
     phrases = phrases_of([tuple(row) for row in items.collect()], window)
-    return search(index_documents(docs, phrases.terms, folder), phrases)
+    return search(index_documents(docs, phrases.terms, folder), phrases).select(MATCH_COLUMNS)
 
 
 def contaminated(matches: DataFrame) -> DataFrame:
