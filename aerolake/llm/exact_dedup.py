@@ -116,6 +116,7 @@ def deduplicate_files(spark: SparkSession, path: str, state_folder: str | None =
     state_folder = state_folder or scratch_path(spark, "copies")
     stored = spark.read.parquet(path)
     # A pattern that matches this path alone: a stream takes a single file only by pattern.
-    arrivals = spark.readStream.schema(stored.schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    # By default a stream leaves out files that are a week older than the newest one it has seen.
+    arrivals = spark.readStream.schema(stored.schema).option("maxFileAge", "36500d").parquet(f"{path[:-1]}[{path[-1]}]")
     update_copies(arrivals.select("doc_id", "text", F.col("_metadata.file_path").alias("locator")), state_folder)
     return assign_copies(digested(stored), retained_copies(spark, state_folder))
