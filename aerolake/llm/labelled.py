@@ -24,12 +24,18 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> list[tuple[str, int]]:
-    """(text, label) of at most `limit` labelled documents, chosen by the hash of their ids: the same ones every time."""
+    """(text, label) of at most `limit` labelled documents, chosen by the hash of their ids: the same ones every time.
+
+    The choice is among texts of up to SAMPLE_TEXT_BYTES. Labels without any such text are an error, unless docs is empty.
+    """
     rank = F.xxhash64("doc_id")
-    chosen = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().orderBy(rank, "doc_id", "label").limit(limit)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy(rank, "doc_id").select("text", "label")
-    return [tuple(row) for row in rows.collect()]
+    usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().join(texts.select("doc_id"), "doc_id", "left_semi")
+    chosen = usable.orderBy(rank, "doc_id", "label").limit(limit)
+    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy(rank, "doc_id").select("text", "label").collect()
+    if not rows and not docs.isEmpty():
+        raise ValueError(f"no document of up to {SAMPLE_TEXT_BYTES} bytes has a label in {label!r} to learn from")
+    return [tuple(row) for row in rows]
 
 
 def flat_texts(texts: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
