@@ -24,6 +24,7 @@ from aerolake.llm import (
     line_dedup,
     near_dedup,
     quality,
+    sentence_pieces,
     token_files,
     toxicity,
 )
@@ -118,3 +119,18 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = No
     )
     decoded = byte_bpe.decode_documents(encoded, ranks)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Encode every text to SentencePiece ids, store them, and decode what was stored. model: path of the model file."""
+    model = sentence_pieces.read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    stored = scratch_path(spark, "sentence-pieces")
+    sentence_pieces.encode_documents(read_table(spark, folder, "documents"), model).write.parquet(stored)
+    encoded = spark.read.parquet(stored).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = sentence_pieces.decode_documents(encoded, model)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
