@@ -13,21 +13,23 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from functools import cache, lru_cache
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerolake.llm.text import documents_of
+from aerolake.llm.text import blocks_of, documents_of, int_lists
 
 #: Pre-tokens: contractions, runs of letters, digits or signs with one space before, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,9 +39,9 @@ LOOK_AHEAD = 3
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
 #: Pieces whose ids a worker keeps; it starts anew when full.
-KEPT_PIECES = 200_000
+KEPT_PIECES = 100_000
 
-PIECES = regex.compile(SPLIT_PATTERN)
+RARE = re.compile("[\U00010000-\U0010ffff]")
 ENCODED_SCHEMA = "doc_id long, ids array<int>"
 CHUNK_SCHEMA = "doc_id long, digest long, start int, chunk string"
 
@@ -51,9 +53,38 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.read().splitlines())}
 
 
+def character_class(name: str, last: int) -> str:
+    """The characters up to `last` that tiktoken counts to a class such as \\p{L}, as ranges for a pattern of Python's re.
+
+    Python's own tables may know older or newer characters.
+    """
+    every = "".join(chr(code) for code in range(last + 1) if not 0xD800 <= code < 0xE000)
+    finder = tiktoken.Encoding("class", pat_str=name, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+    codes = np.array([*map(ord, finder.decode_bytes(finder.encode_ordinary(every)).decode())])
+    cuts = np.flatnonzero(np.diff(codes) != 1)
+    return "".join(f"\\U{a:08X}-\\U{b:08X}" for a, b in zip(codes[np.r_[0, cuts + 1]], codes[np.r_[cuts, -1]], strict=True))
+
+
+@cache
+def pieces(last: int = 0x10FFFF) -> re.Pattern:
+    """SPLIT_PATTERN with tiktoken's classes, for texts with characters up to `last`."""
+    pattern = SPLIT_PATTERN.replace(r"\S", r"[^\s]")
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        ranges = character_class(name, last)
+        # Inside brackets the ranges stand bare.
+        pattern = re.sub(r"(\[\^[^]]*)" + re.escape(name), lambda match, ranges=ranges: match[1] + ranges, pattern)
+        pattern = pattern.replace(name, f"[{ranges}]")
+    return re.compile(pattern)
+
+
+def split_text(text: str) -> list[str]:
+    """The pieces of a text. Most texts lack rare characters and take a pattern with shorter classes."""
+    return pieces(0x10FFFF if RARE.search(text) else 0xFFFF).findall(text)
+
+
 def boundaries(text: str) -> list[int]:
     """Where the pieces of text end."""
-    return list(accumulate(map(len, PIECES.findall(text))))
+    return list(accumulate(map(len, split_text(text))))
 
 
 def stitch(text: str, chunks: list[tuple[int, int, list[int]]]) -> list[int]:
@@ -72,7 +103,7 @@ def stitch(text: str, chunks: list[tuple[int, int, list[int]]]) -> list[int]:
             if at is None:
                 place = joined[-1] if joined else 0
                 while place < len(text) and place not in of_chunk:
-                    place = PIECES.match(text, place).end()
+                    place = pieces().match(text, place).end()
                     joined.append(place)
             else:
                 place = joined[at]
@@ -82,23 +113,23 @@ def stitch(text: str, chunks: list[tuple[int, int, list[int]]]) -> list[int]:
     return joined
 
 
-def piece_encoder(ranks: dict[bytes, int]) -> Callable[[list[str]], list[int]]:
+def piece_encoder(ranks: dict[bytes, int]) -> Callable[[list[str]], np.ndarray]:
     """A function from pieces to ids that remembers the pieces it has seen."""
     merges = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    kept: dict[str, list[int]] = {}
+    kept: dict[str, bytes] = {}
 
-    def encode(pieces: list[str]) -> list[int]:
+    def encode(texts: list[str]) -> np.ndarray:
         if len(kept) > KEPT_PIECES:
             kept.clear()
-        for piece in set(pieces).difference(kept):
-            kept[piece] = merges.encode_ordinary(piece)
-        return list(chain.from_iterable(map(kept.__getitem__, pieces)))
+        for text in set(texts).difference(kept):
+            kept[text] = array("i", merges.encode_ordinary(text)).tobytes()
+        return np.frombuffer(b"".join(map(kept.__getitem__, texts)), np.int32)
 
     return encode
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(ranks: Broadcast) -> Callable[[list[str]], list[int]]:
+def shared_encoder(ranks: Broadcast) -> Callable[[list[str]], np.ndarray]:
     """A task's encoder, built once from the ranks that Spark sent."""
     return piece_encoder(ranks.value)
 
@@ -113,8 +144,9 @@ def encode_documents(
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared_encoder(shared)
         for batch in batches:
-            ids = [encode(PIECES.findall(text.as_py())) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            for rows in blocks_of(batch, pa.compute.utf8_length(batch["text"])):
+                ids = [encode(split_text(text.as_py())) for text in rows["text"]]
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], int_lists(ids)], ["doc_id", "ids"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +162,7 @@ def encode_documents(
         ends = stitch(text, chunks)
         ids = shared_encoder(shared)([text[a:b] for a, b in pairwise([0, *ends])])
         copies = rows.num_rows // len(by_start)  # rows that repeat a document come back as often
-        return pa.table({"doc_id": pa.array([key[0].as_py()] * copies, pa.int64()), "ids": pa.array([ids] * copies, pa.list_(pa.int32()))})
+        return pa.table({"doc_id": pa.array([key[0].as_py()] * copies, pa.int64()), "ids": int_lists([ids] * copies)})
 
     short = docs.filter(F.length("text") <= chunk_chars).mapInArrow(whole, ENCODED_SCHEMA)
     start = F.explode(F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk_chars)))
@@ -148,7 +180,8 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
         for batch in batches:
-            texts = [b"".join(map(token, ids.values.to_pylist())) for ids in batch["ids"]]
-            yield batch.drop_columns(["ids"]).append_column("bytes", pa.array(texts, pa.binary()))
+            for rows in blocks_of(batch, pa.compute.list_value_length(batch["ids"])):
+                texts = [b"".join(map(token, ids.values.to_pylist())) for ids in rows["ids"]]
+                yield rows.drop_columns(["ids"]).append_column("bytes", pa.array(texts, pa.binary()))
 
     return encoded.mapInArrow(decode, schema)

@@ -108,29 +108,28 @@ def token_archive(spark: SparkSession, folder: str, tokenizer: str | None = None
     return token_files.read_tokens(manifest, with_ids=False)
 
 
+def with_digest(spark: SparkSession, encoded: DataFrame, name: str) -> DataFrame:
+    """Store encoded documents and read them back, with the number of their ids and a digest of them.
+
+    Storing them lets one stage encode and the next one decode, so that a core runs one Python worker at a time.
+    """
+    stored = scratch_path(spark, name)
+    encoded.write.parquet(stored)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return spark.read.schema(encoded.schema).parquet(stored).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "ids")
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
-    """Encode every text by byte-level BPE and decode it again. ranks: path of the rank file."""
+    """Encode every text by byte-level BPE and decode what was stored. ranks: path of the rank file."""
     ranks = byte_bpe.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode_documents(read_table(spark, folder, "documents"), ranks).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        "ids",
-    )
+    encoded = with_digest(spark, byte_bpe.encode_documents(read_table(spark, folder, "documents"), ranks), "byte-bpe")
     decoded = byte_bpe.decode_documents(encoded, ranks)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 def sentence_piece_round_trip(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """Encode every text to SentencePiece ids, store them, and decode what was stored. model: path of the model file."""
+    """Encode every text to SentencePiece ids and decode what was stored. model: path of the model file."""
     model = sentence_pieces.read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    stored = scratch_path(spark, "sentence-pieces")
-    sentence_pieces.encode_documents(read_table(spark, folder, "documents"), model).write.parquet(stored)
-    encoded = spark.read.parquet(stored).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        "ids",
-    )
+    encoded = with_digest(spark, sentence_pieces.encode_documents(read_table(spark, folder, "documents"), model), "sentence-pieces")
     decoded = sentence_pieces.decode_documents(encoded, model)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from aerolake.llm.text import documents_of
+from aerolake.llm.text import blocks_of, documents_of, int_lists
 
 SPACE = "▁"
 #: Stretches whose ids a worker keeps at least; it forgets those not used since it last had so many new ones.
@@ -33,8 +33,6 @@ KEPT_PAIRS = 300_000
 KEPT_CHARS = 64
 #: Characters of a long text that are cut into stretches at once.
 SLICE_CHARS = 1 << 18
-#: Characters, or ids, after which encoded or decoded documents are handed on.
-BLOCK_SIZE = 1 << 21
 
 ENCODED_SCHEMA = "doc_id long, ids array<int>"
 
@@ -195,9 +193,9 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared)
         for batch in batches:
-            for rows in blocks(batch, pa.compute.utf8_length(batch["text"])):
+            for rows in blocks_of(batch, pa.compute.utf8_length(batch["text"])):
                 ids = [encoder.encode(text.as_py()) for text in rows["text"]]
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], lists(ids)], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], int_lists(ids)], ["doc_id", "ids"])
 
     return documents_of(docs).mapInArrow(encode, ENCODED_SCHEMA)
 
@@ -210,20 +208,8 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = shared_processor(shared)
         for batch in batches:
-            for rows in blocks(batch, pa.compute.list_value_length(batch["ids"])):
+            for rows in blocks_of(batch, pa.compute.list_value_length(batch["ids"])):
                 texts = [processor.decode(ids.values.to_pylist()) for ids in rows["ids"]]
                 yield rows.drop_columns(["ids"]).append_column("text", pa.array(texts, pa.string()))
 
     return encoded.mapInArrow(decode, schema)
-
-
-def lists(values: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, values)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *values])))
-
-
-def blocks(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about BLOCK_SIZE each."""
-    number = np.cumsum(sizes.to_numpy(zero_copy_only=False)) // BLOCK_SIZE
-    cuts = [0, *np.flatnonzero(np.diff(number)) + 1, batch.num_rows]
-    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False) if b > a)

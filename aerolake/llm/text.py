@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,22 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 #: Bits of one row of a key filter: the fixed bitmap width of Spark's bitmap functions.
 BITMAP_BITS = 32768
 
+#: Characters or ids after which a task hands on what it has encoded or decoded.
+BLOCK_SIZE = 1 << 20
+
+
+def blocks_of(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about BLOCK_SIZE, given the size of each row."""
+    number = np.cumsum(sizes.to_numpy(zero_copy_only=False)) // BLOCK_SIZE
+    cuts = [0, *np.flatnonzero(np.diff(number)) + 1, batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False) if b > a)
+
+
+def int_lists(values: list[np.ndarray]) -> pa.ListArray:
+    """One list of 32-bit integers for each array."""
+    ends = np.cumsum([0, *map(len, values)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *values])))
+
 
 def documents_of(docs: DataFrame, *more: str) -> DataFrame:
     """doc_id, text (null: empty) and the named columns alone, so that no other column can clash."""

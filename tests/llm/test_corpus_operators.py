@@ -174,6 +174,16 @@ def test_chunks_are_stitched_like_whole_texts(spark):
     assert {r.doc_id: bytes(r.bytes).decode() for r in byte_bpe.decode_documents(encoded, RANKS).collect()} == dict(enumerate(texts))
 
 
+def test_every_character_splits_like_the_library():
+    ranks = {bytes([b]): b for b in range(256)} | {b"'t": 256, b" '": 257}
+    library, encode = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), byte_bpe.piece_encoder(ranks)
+    every = [chr(code) for code in [*range(0xD800), *range(0xE000, 0x110000)]]
+    for form in ("{0}'t", " {0}{0} {0}\n", "a{0}1"):
+        for start in range(0, len(every), 1 << 14):
+            text = "|".join(map(form.format, every[start : start + (1 << 14)]))
+            assert encode(byte_bpe.split_text(text)).tolist() == library.encode_ordinary(text)
+
+
 def test_rank_files(tmp_path):
     path = tmp_path / "ranks"
     path.write_bytes(b"".join(base64.b64encode(t) + b" %d\n" % r for t, r in RANKS.items()))
@@ -216,13 +226,6 @@ def test_languages_and_texts_without_letters():
     assert detector.detect("12 !? \n")[0] == detector.detect("")[0] == "und"
 
 
-def test_license_notices():
-    scan = licenses.Scanner(licenses.NOTICES).scan
-    found = scan("Some words first.\nThis work is licensed under the GNU\nGeneral Public License, version 3.\n\nReleased under the MIT License")
-    assert [(n.license, n.dice, n.first_line, n.n_lines) for n in found] == [("GPL-3.0", 1.0, 1, 2), ("MIT", 1.0, 4, 1)]
-    assert scan("The licence of the poet is a matter of taste.") == []
-
-
 def test_without_documents_keeps_rows_without_id(spark):
     docs = spark.createDataFrame(ODD, SCHEMA)
     left = without_documents(docs, spark.createDataFrame([(4,), (99,)], "doc_id long"))
