@@ -29,6 +29,8 @@ LOWER_GROUPS = ["e", "n", "t", "a", "i", "o", "r", "h", "s", "u", "c", "l", "d",
 #: By how much a near word's counts at the top may differ: one letter more, one less, or both.
 STEPS = np.array([d for d in product((-1, 0, 1), repeat=len(TOP_GROUPS) + 1) if d.count(1) <= 1 and d.count(-1) <= 1])
 
+#: Characters of a long text whose words are listed at once.
+SLICE_CHARS = 1 << 20
 #: Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 200_000
 #: Words of one node that one task holds; a larger node is split.
@@ -42,6 +44,16 @@ END_LETTERS = 24
 NEAR_SCHEMA = "word string, n_near long, form_n long, form string"
 
 
+def word_lists(text: str) -> Iterator[list[str]]:
+    """The words of a text in lists of bounded size; no word is cut."""
+    at = 0
+    while at < len(text):
+        last = WORDS.match(text, at + SLICE_CHARS)
+        end = last.end() if last else at + SLICE_CHARS
+        yield WORDS.findall(text, at, end)
+        at = end
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """word and n of every run of Latin letters in the texts, with A-Z in lower case."""
 
@@ -54,7 +66,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text in batch["text"]:
-                found.update(match[0] for match in WORDS.finditer(text.as_py()))
+                for words in word_lists(text.as_py()):
+                    found.update(words)
                 if len(found) > COUNTED_WORDS:
                     yield rows()
                     found.clear()

@@ -45,6 +45,12 @@ def test_variants_equal_brute_force(spark, tmp_path):
     assert len(found) > 200 and any(form and form != root for form, root, *_ in found.values())
 
 
+def test_words_of_long_texts_are_not_cut(monkeypatch):
+    text = " ".join(filter(None, made_up_texts()))
+    monkeypatch.setattr(spelling, "SLICE_CHARS", 7)
+    assert sum(spelling.word_lists(text), []) == re.findall("[A-Za-zÀ-ÿ]+", text)
+
+
 def test_nodes_are_split_and_empty_tables_have_no_words(spark, tmp_path):
     texts = made_up_texts()
     words = spelling.count_words(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).filter("n >= 3 AND length(word) >= 5")
