@@ -9,6 +9,15 @@ _DAY_US = 86_400_000_000
 _HOUR_US = 3_600_000_000
 
 
+def instant(micros: int | None) -> Column:
+    """A time from microseconds since 1970.
+
+    Jobs bring times to the driver in this form only: a wrong clock can lie beyond
+    the year 9999, where Python's own times end.
+    """
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_US)).cast("int"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolake.config import DEFAULTS, scratch_path
 from aerolake.functions import registry as RF
+from aerolake.functions.time import instant
 from aerolake.operators import counters as C
 from aerolake.operators import enrichment as E
 from aerolake.operators import increment as I
@@ -282,7 +283,7 @@ def stage_status_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def time_slice(spark: SparkSession, folder: str) -> DataFrame:
     """The look-back window ending at the newest accepted snapshot."""
     load = _load(spark, folder)
-    end = load.accepted.agg(F.max("time")).first()[0]
+    end = instant(load.accepted.agg(F.max(F.unix_micros("time"))).first()[0])
     flat = G.flatten_snapshots(load.accepted_elements)
     return O.time_slice(flat, end, W).select("feed", "time", "hex", "flight", "alt_baro", "alt_geom", "lat", "lon")
 
