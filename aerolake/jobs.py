@@ -14,6 +14,7 @@ from aerolake.config import DEFAULTS, scratch_path
 from aerolake.functions import registry as RF
 from aerolake.functions.time import instant
 from aerolake.operators import counters as C
+from aerolake.operators import encounters as N
 from aerolake.operators import enrichment as E
 from aerolake.operators import increment as I
 from aerolake.operators import observations as O
@@ -403,3 +404,20 @@ def rebuild_late_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_aircraft_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return S.merged_aircraft_tracks(position_history(spark, folder))
+
+
+# ---------------------------------------------------------------- airspace
+
+
+def _loaded_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return O.positioned(_load(spark, folder).observations)
+
+
+def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of aircraft in flight that came closer than five nautical miles and 1,000 feet."""
+    return N.close_encounters(_loaded_positions(spark, folder))
+
+
+def feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of what each two receivers report both of them saw."""
+    return N.feed_overlap(_loaded_positions(spark, folder))
