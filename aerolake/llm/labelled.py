@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 #: Texts beyond this size are left out of training samples, so that a sample fits in memory; they are scored like any other.
 SAMPLE_TEXT_BYTES = 1 << 16
 #: Bytes of text that are scored at once.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
