@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.config import DEFAULTS, scratch_path
+from aerolake.config import DEFAULTS, checkpoint_root, scratch_path
 from aerolake.functions import registry as RF
 from aerolake.functions.time import instant
 from aerolake.operators import counters as C
 from aerolake.operators import encounters as N
 from aerolake.operators import enrichment as E
 from aerolake.operators import increment as I
+from aerolake.operators import movements as M
 from aerolake.operators import observations as O
 from aerolake.operators import positions as P
 from aerolake.operators import quality as Q
@@ -24,9 +25,11 @@ from aerolake.operators import reports as R
 from aerolake.operators import sightings as S
 from aerolake.operators import staging as G
 from aerolake.plans import archive as A
+from aerolake.plans import repair as repairs
 from aerolake.plans.loads import SnapshotLoad
 from aerolake.sources.landed import read_snapshots as _read_snapshots
 from aerolake.sources.tables import read_table
+from aerolake.sources.versions import SavedTable
 
 W = DEFAULTS.window_seconds
 
@@ -222,6 +225,11 @@ def value_violations(spark: SparkSession, folder: str) -> DataFrame:
     return Q.value_violations(_load(spark, folder).accepted)
 
 
+def repair_stored_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the stored tables to a new folder with each key once; returns what became of each position key."""
+    return repairs.repair_stored_tables(spark, folder, target or scratch_path(spark, "repaired"))
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -421,3 +429,37 @@ def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
 def feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of what each two receivers report both of them saw."""
     return N.feed_overlap(_loaded_positions(spark, folder))
+
+
+# ---------------------------------------------------------------- movements
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """Compute rows that several steps read a single time, in the shared checkpoint folder."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def takeoffs_and_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every takeoff and landing that the receivers witnessed."""
+    return M.takeoffs_and_landings(_once(merged_aircraft_tracks(spark, folder)))
+
+
+def implausible_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions that no aircraft can have reached since its previous one."""
+    return M.implausible_moves(_once(merged_aircraft_tracks(spark, folder)))
+
+
+def position_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods over 30 seconds in which a feed saw an aircraft without a position."""
+    obs = _load(spark, folder).observations
+    return M.position_gaps(_once(obs.select("feed", "hex", "time", O.has_position().alias("has_position"))))
+
+
+def flight_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the log of all trips in daily partitions and return it."""
+    obs = _load(spark, folder).observations
+    track = _once(S.merged_aircraft_tracks(P.position_history(obs, W)))
+    log = M.flight_log(S.flight_sessions(obs), track, E.enrich_both_sources(*_aircraft_pages(spark, folder)))
+    saved = SavedTable(target or scratch_path(spark, "flight-log")).save(log.repartition("day"), "day")
+    return saved.select(log.columns)

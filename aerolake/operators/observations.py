@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.fields import callsign, icao_address, mlat_count, mode_flag, nav_modes_text, to_column_type
@@ -19,9 +19,14 @@ def with_callsign(flat: DataFrame) -> DataFrame:
     return icao_only(flat).withColumn("flight", callsign(F.col("flight"))).filter(F.col("flight").isNotNull())
 
 
+def has_position() -> Column:
+    """Whether a row reports a position: lat and at least one altitude; lon not required."""
+    return F.col("lat").isNotNull() & (F.col("alt_baro").isNotNull() | F.col("alt_geom").isNotNull())
+
+
 def positioned(flat: DataFrame) -> DataFrame:
-    """ICAO rows reporting a position: lat and at least one altitude; lon not required."""
-    return icao_only(flat).filter(F.col("lat").isNotNull() & (F.col("alt_baro").isNotNull() | F.col("alt_geom").isNotNull()))
+    """ICAO rows reporting a position."""
+    return icao_only(flat).filter(has_position())
 
 
 def time_slice(flat: DataFrame, end, window_seconds: int) -> DataFrame:
