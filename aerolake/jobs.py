@@ -25,6 +25,7 @@ from aerolake.operators import reports as R
 from aerolake.operators import sightings as S
 from aerolake.operators import staging as G
 from aerolake.plans import archive as A
+from aerolake.plans import registry
 from aerolake.plans import repair as repairs
 from aerolake.plans.loads import SnapshotLoad
 from aerolake.sources.landed import read_snapshots as _read_snapshots
@@ -350,16 +351,24 @@ def enrich_from_listings(spark: SparkSession, folder: str) -> DataFrame:
     return E.listing_updates(*_aircraft_pages(spark, folder)).select("hex", "registration", "type", "model", "operator", "comments")
 
 
-def enrich_from_profile_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return E.enrich_from_profile_pages(*_aircraft_pages(spark, folder))
+def _enriched(spark: SparkSession, folder: str, target: str | None, *sources: str) -> DataFrame:
+    table = SavedTable(target or scratch_path(spark, "aircraft"))
+    return registry.enrich_saved(table, *_aircraft_pages(spark, folder), sources)
 
 
-def enrich_from_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return E.enrich_from_listing_pages(*_aircraft_pages(spark, folder))
+def enrich_from_profile_pages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Save the aircraft table with what profile pages tell."""
+    return _enriched(spark, folder, target, "profile")
 
 
-def enrich_both_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return E.enrich_both_sources(*_aircraft_pages(spark, folder))
+def enrich_from_listing_pages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Save the aircraft table with what listing pages tell."""
+    return _enriched(spark, folder, target, "listing")
+
+
+def enrich_both_sources(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Save the aircraft table with what profile pages tell, then listing pages."""
+    return _enriched(spark, folder, target, "profile", "listing")
 
 
 def enrich_in_batches(spark: SparkSession, folder: str) -> DataFrame:

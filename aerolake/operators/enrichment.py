@@ -75,17 +75,18 @@ def null_placeholders(profiles: DataFrame) -> DataFrame:
     return profiles.select("page_id", *(R.null_placeholder(F.col(f)).alias(f) for f in fields))
 
 
-def _latest(pages: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The latest page per hex (greatest fetched_at, then page_id)."""
-    f = fetched.join(pages.select("page_id", "fetched_at"), "page_id")
-    best = f.groupBy("hex").agg(F.max(F.struct("fetched_at", "page_id")).alias("_b"))
-    return f.join(best.select("hex", F.col("_b.page_id").alias("page_id")), ["hex", "page_id"], "left_semi")
+def _latest(pages: DataFrame, source: str, pending: DataFrame) -> DataFrame:
+    """The latest page (greatest fetched_at, then page_id) of each pending aircraft; no other page is parsed."""
+    address = F.lower("hex") if source == "listing" else F.col("hex")
+    own = pages.filter(F.col("source") == source).select("page_id", "fetched_at", address.alias("hex"))
+    newest = own.join(pending, "hex", "left_semi").groupBy("hex").agg(F.max(F.struct("fetched_at", "page_id")).alias("_b"))
+    return pages.join(newest.select("_b.page_id"), "page_id", "left_semi")
 
 
 def profile_updates(aircraft: DataFrame, pages: DataFrame) -> DataFrame:
     """New values per pending aircraft with an accepted profile page; ``registered`` tells the outcome."""
     pend = aircraft.filter(R.is_pending(F.col("registration"), F.col("comments"), R.PROFILE_MARKER)).select("hex", "comments")
-    latest = _latest(pages, extract_profiles(pages)).join(pend, "hex", "left_semi")
+    latest = extract_profiles(_latest(pages, "profile", pend))
     reg = R.null_placeholder(F.col("registration"))
     v = latest.join(pend, "hex").select(
         "hex",
@@ -106,7 +107,7 @@ def listing_updates(aircraft: DataFrame, pages: DataFrame) -> DataFrame:
     pend = aircraft.filter(R.is_pending(F.col("registration"), F.col("comments"), R.LISTING_MARKER)).select(
         "hex", "type", "comments"
     )
-    latest = _latest(pages, extract_listings(pages)).join(pend, "hex", "left_semi")
+    latest = extract_listings(_latest(pages, "listing", pend))
     reg = R.null_placeholder(F.col("registration"))
     v = latest.join(pend, "hex").select(
         "hex",

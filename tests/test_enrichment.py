@@ -6,9 +6,14 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from aerolake import jobs
 from aerolake.functions.html import listing_fields, profile_fields
+from aerolake.operators import enrichment
+from aerolake.plans.registry import enrich_saved
+from aerolake.sources.tables import read_table
+from aerolake.sources.versions import SavedTable
 
 PROFILE = """<span id="ap_typecode">X100</span><br><span id="ap_manufacturerName">Acme</span>
 <span id="ap_model">Liner 100</span><span id="ap_registration"><b>ZZ-AAA</b></span>
@@ -78,3 +83,29 @@ def test_enrichment_rules(spark, tmp_path):
     assert (a5.registration, a5.type, a5.model, a5.operator) == ("ZZ-FIVE", None, None, "Lease Co")
     again = {r.hex: tuple(r) for r in jobs.enrich_both_sources(spark, folder).collect()}
     assert again == {h: tuple(r) for h, r in got.items()}
+
+
+def test_saved_rounds_continue_after_a_stop(spark, tmp_path, monkeypatch):
+    hexes = [f"a0000{i}" for i in range(7)]
+    listed = [("listing", "A00006", LISTING), ("listing", "A00002", "<html>nothing</html>")]
+    pages = [("profile", h, _profile("X1", "Acme", "Liner", f"ZZ-{h[-1]}", "Own", "N/A")) for h in hexes if h not in ("a00002", "a00003", "a00006")]
+    folder = _write(tmp_path, [(h, None, None) for h in hexes], pages + listed)
+    aircraft, stored_pages = (read_table(spark, folder, name) for name in ("known_aircraft", "registry_pages"))
+    table, save = SavedTable(f"{tmp_path}/saved"), SavedTable.save
+    expected = sorted(map(tuple, enrichment.enrich_both_sources(aircraft, stored_pages).collect()))
+    saves = []
+
+    def stop_at_third(self, rows, *partition_by):
+        saves.append(self)
+        if len(saves) == 3:
+            raise InterruptedError
+        return save(self, rows, *partition_by)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(SavedTable, "save", stop_at_third)
+        with pytest.raises(InterruptedError):
+            enrich_saved(table, aircraft, stored_pages, size=2)
+    assert sorted(r.hex for r in table.read(spark).collect() if r.registration) == ["a00000", "a00001"]
+    for _ in range(2):
+        enrich_saved(table, aircraft, stored_pages, size=2)
+        assert sorted(map(tuple, table.read(spark).collect())) == expected
