@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from aerolake import jobs
 from aerolake.functions.html import listing_fields, profile_fields
@@ -35,6 +37,21 @@ def test_profile_and_listing_extraction():
     assert profile_fields("<div><p id='ap_model'>  A  <i>b</i>\n c </p>")["model"] == "A b c"
 
 
+def test_malformed_markup_reads_as_in_a_browser():
+    assert profile_fields('<span id="ap_model"/>Liner</span>')["model"] == "Liner"
+    assert profile_fields('<span id="ap_model" id="ap_owner">Liner</span>')["model"] == "Liner"
+    assert profile_fields('<![if x]><!x><![ 1><span id="ap_model">Li<br/>ner</span>')["model"] == "Liner"
+    cells = '<table><tr><td class="dt-td-min150"><a href="/production-list/x">Liner</a><td>note<td class="dt-td-min150"><a href="/airline/x">Sun</a><tr><td>next</table>'
+    assert listing_fields(cells) == {"registration": "", "model": "Liner", "operator": "Sun"}
+    inner = '<table><tr><td class="dt-td-min150"><a href="/airline/x">Sun</a><table><tr><td> Air</table> Ltd<td>next</table>'
+    assert listing_fields(inner)["operator"] == "Sun Air Ltd"
+
+
+@given(st.lists(st.sampled_from(["<", ">", "<!", "<![", "]]>", "--", "</", "/>", "&#x", "&", ";", '"', "=", "td", "script", "CDATA[", "doctype", " ", "é", "\0"]), max_size=25))
+def test_any_text_is_a_page(pieces):
+    assert set(profile_fields("".join(pieces))) == set(profile_fields(PROFILE))
+
+
 def _profile(typ, mfr, model, reg, owner, op):
     return (f'<span id="ap_typecode">{typ}</span><span id="ap_manufacturerName">{mfr}</span><span id="ap_model">{model}</span>'
             f'<span id="ap_registration">{reg}</span><span id="ap_owner">{owner}</span><span id="ap_operator">{op}</span>')
