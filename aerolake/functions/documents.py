@@ -6,17 +6,19 @@ The collector writes either JSON or the Python ``repr`` of the decoded JSON
 
 1. Bare Python words outside strings become JSON literals. A tokenizer regex
    splits the text into quoted strings and the rest; only the rest is edited.
-   Documents without such words skip this step.
+   Python's own escapes in strings become JSON escapes. Documents without such
+   words or escapes skip this step.
 2. Jackson (``from_json`` with single quotes allowed) reads ``[doc, 0]``. The
    wrapper makes trailing text or a second document a syntax error, which a
    bare parse would ignore. The first element comes back as standard JSON text.
 3. That text becomes a VARIANT, from which fields are read with their JSON
-   types intact (a number stays distinguishable from a string holding one).
+   types intact (a number stays distinguishable from a string holding one). Of
+   repeated keys the last one counts, once ``accept_repeated_keys`` has set the session.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.schema import ELEMENT_FLAG_KEYS, ELEMENT_LIST_KEYS, ELEMENT_TEXT_KEYS
@@ -24,6 +26,9 @@ from aerolake.schema import ELEMENT_FLAG_KEYS, ELEMENT_LIST_KEYS, ELEMENT_TEXT_K
 # A quoted string in either quote style, a run of unquoted text, or a lone quote.
 _TOKEN = r"""'[^'\\]*(?:\\.[^'\\]*)*'|"[^"\\]*(?:\\.[^"\\]*)*"|[^'"]+|['"]"""
 _PY_WORDS = r"\b(?:True|False|None)\b"
+# An escape that Python writes and JSON lacks, after any escaped backslashes: \xa0 or \'.
+_PY_BYTE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
+_PY_QUOTE = r"(?<!\\)((?:\\\\)*)\\'"
 _SENTINEL = "0"
 _JACKSON = {
     "allowSingleQuotes": "true",
@@ -47,9 +52,20 @@ def python_words_to_json(text: Column) -> Column:
     return F.when(text.rlike(_PY_WORDS), fixed).otherwise(text)
 
 
+def python_escapes_to_json(text: Column) -> Column:
+    """Write the escapes that only Python knows as JSON's unicode escapes."""
+    fixed = F.regexp_replace(F.regexp_replace(text, _PY_BYTE, r"$1\\u00$2"), _PY_QUOTE, r"$1\\u0027")
+    return F.when(text.rlike(r"\\[x']"), fixed).otherwise(text)
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let objects hold a key twice, as JSON does; Spark refuses them by default."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def jackson_wrapped(body: Column) -> Column:
     """Jackson's reading of ``[body, 0]``: two elements exactly when body is one lax JSON value."""
-    lax = python_words_to_json(body)
+    lax = python_escapes_to_json(python_words_to_json(body))
     return F.from_json(F.concat(F.lit("["), lax, F.lit("\n," + _SENTINEL + "]")), "array<string>", _JACKSON)
 
 

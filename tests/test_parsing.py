@@ -41,6 +41,20 @@ def test_lax_json_forms(spark, tmp_path):
     }
 
 
+def test_python_escapes_and_repeated_keys(spark, tmp_path):
+    aircraft = {"hex": "a00001", "flight": "A\xa0\xad'\"\\x41", "lat": 1.0, "alt_baro": 5}
+    docs = [
+        ("rx1", repr({"now": T0, "aircraft": [aircraft], "ok": True})),
+        ("rx2", '{"now": 5, "now": %d, "aircraft": [{"hex": "~1", "hex": "a00002", "flight": "B"}]}' % T0),
+        ("rx3", r'{"now": %d, "note": "\q"}' % T0),
+        ("rx4", r"{'now': %d, 'note': '\xg0'}" % T0),
+    ]
+    folder = write_folder(tmp_path, landed_table(docs))
+    assert {r.landing_id: r.valid for r in jobs.validate_json(spark, folder).collect()} == {1: True, 2: True, 3: False, 4: False}
+    assert {(r.hex, r.flight) for r in jobs.with_callsign(spark, folder).collect()} == {("a00001", aircraft["flight"]), ("a00002", "B")}
+    assert {r.landing_id: int(r.time.timestamp()) for r in jobs.snapshot_time(spark, folder).collect() if r.time} == {1: T0, 2: T0}
+
+
 def test_snapshot_time_rounds_half_away_from_zero(spark, tmp_path):
     folder = write_folder(tmp_path, landed_table([("rx1", json.dumps({"now": T0 + 0.5})), ("rx2", json.dumps({"now": T0 + 0.49}))]))
     got = {r.landing_id: int(r.time.timestamp()) for r in jobs.snapshot_time(spark, folder).collect()}
