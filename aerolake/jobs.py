@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.config import DEFAULTS, checkpoint_root, scratch_path
+from aerolake.config import DEFAULTS, scratch_path
 from aerolake.functions import registry as RF
 from aerolake.functions.time import instant
 from aerolake.operators import counters as C
+from aerolake.operators import coverage as V
 from aerolake.operators import encounters as N
 from aerolake.operators import enrichment as E
 from aerolake.operators import increment as I
@@ -39,6 +40,13 @@ def _load(spark: SparkSession, folder: str) -> SnapshotLoad:
     return SnapshotLoad(read_table(spark, folder, "landed_snapshots"))
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    """Rows that several steps read, computed a single time and kept in the shared scratch folder."""
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- landing and staging
 
 
@@ -190,13 +198,19 @@ def backfill_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_positions(spark: SparkSession, folder: str) -> DataFrame:
-    obs = _load(spark, folder).observations
+    obs = _once(_load(spark, folder).observations)
     return I.new_positions(obs, read_table(spark, folder, "stored_positions"), W)
 
 
-def apply_snapshot_increment(spark: SparkSession, folder: str) -> DataFrame:
-    obs = _load(spark, folder).observations
-    return I.apply_snapshot_increment(obs, read_table(spark, folder, "stored_positions"), W)
+def apply_snapshot_increment(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Save the aircraft, flights and positions tables as they are after the load; returns the positions."""
+    obs, root = _once(_load(spark, folder).observations), target or scratch_path(spark, "increment")
+    aircraft = S.aircraft_history_with_prior(S.aircraft_history(obs), read_table(spark, folder, "known_aircraft"))
+    flights = S.flight_history_with_prior(S.flight_history(obs), read_table(spark, folder, "known_flights"))
+    positions = I.apply_snapshot_increment(obs, read_table(spark, folder, "stored_positions"), W)
+    SavedTable(f"{root}/aircraft").save(aircraft)
+    SavedTable(f"{root}/flights").save(flights)
+    return SavedTable(f"{root}/positions").save(A.by_day(positions), "day").select(positions.columns)
 
 
 # ---------------------------------------------------------------- quality
@@ -236,10 +250,11 @@ def repair_stored_tables(spark: SparkSession, folder: str, target: str | None =
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     load = _load(spark, folder)
-    kept = P.kept_positions(P.backfill_callsigns(load.observations, W), W)
+    obs = _once(load.observations)
+    kept = P.kept_positions(P.backfill_callsigns(obs, W), W)
     return C.load_counts(
         load.loaded,
-        load.observations,
+        obs,
         kept,
         read_table(spark, folder, "known_aircraft"),
         read_table(spark, folder, "known_flights"),
@@ -443,12 +458,6 @@ def feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- movements
 
 
-def _once(rows: DataFrame) -> DataFrame:
-    """Compute rows that several steps read a single time, in the shared checkpoint folder."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def takeoffs_and_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Every takeoff and landing that the receivers witnessed."""
     return M.takeoffs_and_landings(_once(merged_aircraft_tracks(spark, folder)))
@@ -467,8 +476,13 @@ def position_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def flight_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the log of all trips in daily partitions and return it."""
-    obs = _load(spark, folder).observations
+    obs = _once(_load(spark, folder).observations)
     track = _once(S.merged_aircraft_tracks(P.position_history(obs, W)))
     log = M.flight_log(S.flight_sessions(obs), track, E.enrich_both_sources(*_aircraft_pages(spark, folder)))
     saved = SavedTable(target or scratch_path(spark, "flight-log")).save(log.repartition("day"), "day")
     return saved.select(log.columns)
+
+
+def receiver_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How far and how well each receiver hears in every direction."""
+    return V.receiver_coverage(position_history(spark, folder), read_table(spark, folder, "receivers"))

@@ -2,7 +2,7 @@
 
 A warehouse folder holds one Parquet dataset per table:
 ``landed_snapshots``, ``load_attempts``, ``registry_pages``, ``known_aircraft``,
-``known_flights`` and ``stored_positions``.
+``known_flights``, ``stored_positions`` and ``receivers``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ TABLES = (
     "known_aircraft",
     "known_flights",
     "stored_positions",
+    "receivers",
 )
 
 
