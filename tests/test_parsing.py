@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from aerolake import jobs
+from aerolake.functions.fields import element_violations, has_violation
+from aerolake.schema import ELEMENT_TEXT_KEYS
 from builders import T0, landed_table, snapshot, write_folder
 
 
@@ -96,3 +100,25 @@ def test_typed_fields(spark, tmp_path):
     r = jobs.project_status(spark, folder).collect()[0]
     assert (r.flight, r.gs, r.squawk, r.lat, r.alt_geom) == ("TST1A", __import__("decimal").Decimal("451.3"), 420, __import__("decimal").Decimal("12.346"), 35650)
     assert (r.nav_modes, r.mode_a, r.mode_c, r.mlat, str(r.rssi)) == ("autopilot vnav  a b c", 1, 0, 0, "-21.5")
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_bodies_are_parsed_once(spark, tmp_path):
+    folder = write_folder(tmp_path, landed_table([("rx1", snapshot(T0, [{"hex": "a00001", "flight": "DLH1", "lat": 50, "lon": 8, "alt_baro": 100}]))]))
+    for job in (jobs.position_history, jobs.unfilled_orphans, jobs.project_status, jobs.time_slice, jobs.expire_stage, jobs.rebuild_late_positions):
+        # The plan reads parsed files, so no branch of it parses bodies again.
+        assert "from_json" not in _plan(job(spark, folder)), job.__name__
+
+
+def test_a_quick_check_agrees_with_the_listed_violations(spark):
+    values = ["1", "-1", "99999", "99999.96", "999999", "1e3", "x", "", "1.", ".5", "-0.0", " 7 ", "12345678901234567890", None]
+    keys = [*ELEMENT_TEXT_KEYS, "nav_modes"]
+    types = ", ".join(f"`{k}`: " + ("array<string>" if k == "nav_modes" else "string") for k in keys)
+    rows = [(tuple(v if k == key else None for k in keys),) for key in ELEMENT_TEXT_KEYS for v in values]
+    e = F.col("e")
+    checked = spark.createDataFrame(rows, f"e struct<{types}>").select(has_violation(e).alias("quick"), (F.size(element_violations(e)) > 0).alias("listed"))
+    assert checked.filter(~F.coalesce("quick", F.lit(False)).eqNullSafe(F.col("listed"))).count() == 0
+    assert checked.filter("listed").count() > 0
