@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from aerolake import jobs
-from aerolake.functions.fields import element_violations, has_violation
+from aerolake.functions.fields import _numbers_plainly_fit, element_violations, has_violation
 from aerolake.schema import ELEMENT_TEXT_KEYS
 from builders import T0, landed_table, snapshot, write_folder
 
@@ -122,3 +122,11 @@ def test_a_quick_check_agrees_with_the_listed_violations(spark):
     checked = spark.createDataFrame(rows, f"e struct<{types}>").select(has_violation(e).alias("quick"), (F.size(element_violations(e)) > 0).alias("listed"))
     assert checked.filter(~F.coalesce("quick", F.lit(False)).eqNullSafe(F.col("listed"))).count() == 0
     assert checked.filter("listed").count() > 0
+
+
+def test_plain_numbers_need_no_exact_check(spark):
+    row = {key: None for key in ELEMENT_TEXT_KEYS} | {"squawk": "4360", "track": "228.3", "mach": "0.933", "lat": "47.123456", "gs": "328"}
+    cases = [{}, {"squawk": "43600"}, {"track": "999.96"}, {"lat": ""}, {"lat": "1,2"}, {"mach": "9.9996"}]
+    schema = ", ".join(f"{key} string" for key in ELEMENT_TEXT_KEYS)
+    rows = spark.createDataFrame([tuple((row | case).values()) for case in cases], schema)
+    assert [r[0] for r in rows.select(_numbers_plainly_fit(F.struct("*"))).collect()] == [True] + [False] * 5
