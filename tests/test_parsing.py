@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aerolake import jobs
 from aerolake.functions.fields import _numbers_plainly_fit, element_violations, has_violation
 from aerolake.schema import ELEMENT_TEXT_KEYS
+from aerolake.sources import landed
 from builders import T0, landed_table, snapshot, write_folder
 
 
@@ -130,3 +131,9 @@ def test_plain_numbers_need_no_exact_check(spark):
     schema = ", ".join(f"{key} string" for key in ELEMENT_TEXT_KEYS)
     rows = spark.createDataFrame([tuple((row | case).values()) for case in cases], schema)
     assert [r[0] for r in rows.select(_numbers_plainly_fit(F.struct("*"))).collect()] == [True] + [False] * 5
+
+
+def test_retention_reads_no_aircraft(spark, tmp_path, monkeypatch):
+    folder = write_folder(tmp_path, landed_table([("rx1", snapshot(T0, [{"hex": "a00001"}])), ("rx1", snapshot(T0 - 172_801, []))]))
+    monkeypatch.setattr(landed, "aircraft_elements", None)
+    assert [r.landing_id for r in jobs.expire_stage(spark, folder).collect()] == [1]
