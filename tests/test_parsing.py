@@ -137,3 +137,12 @@ def test_retention_reads_no_aircraft(spark, tmp_path, monkeypatch):
     folder = write_folder(tmp_path, landed_table([("rx1", snapshot(T0, [{"hex": "a00001"}])), ("rx1", snapshot(T0 - 172_801, []))]))
     monkeypatch.setattr(landed, "aircraft_elements", None)
     assert [r.landing_id for r in jobs.expire_stage(spark, folder).collect()] == [1]
+
+
+def test_time_slice_reads_aircraft_of_its_window_only(spark, tmp_path, monkeypatch):
+    docs = [("rx1", snapshot(T0 - age, [{"hex": f"a{age:05}"}])) for age in (0, 600, 601)]
+    folder, read = write_folder(tmp_path, landed_table(docs)), []
+    parse = landed.parsed_documents
+    monkeypatch.setattr(jobs, "parsed_documents", lambda rows: read.append(rows.count()) or parse(rows))
+    assert {r.hex for r in jobs.time_slice(spark, folder).collect()} == {"a00000", "a00600"}
+    assert read == [2]
