@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from builders import T0, ts
+from builders import T0, landed_table, snapshot, ts, write_folder
 
 from aerolake.operators import increment
+from aerolake.plans.loads import SnapshotLoad
+from aerolake.sources.tables import read_table
 
 OBSERVED = "feed string, time timestamp, hex string, flight string"
 
@@ -18,3 +20,11 @@ def test_orphans_are_filled_from_nearby_callsigns_only(spark, monkeypatch):
     filled = increment.backfill_orphans(spark.createDataFrame(seen, OBSERVED), spark.createDataFrame(stored, OBSERVED))
     assert [(row.hex, row.flight, row.filled_at.timestamp() - T0) for row in filled.collect()] == [("a00001", "DLH1", 60)]
     assert sorted_rows[0] <= 2 + 20  # the orphans, and one callsign a minute over two look-back windows
+
+
+def test_repeated_files_are_found_once(spark, tmp_path):
+    docs = [("rx1", snapshot(T0, [{"hex": "a00001"}])), ("rx1", snapshot(T0, [{"hex": "b00001"}]))]
+    folder = write_folder(tmp_path, landed_table(docs))
+    seen = SnapshotLoad.parsed_once(read_table(spark, folder, "landed_snapshots")).observations
+    assert [row.hex for row in seen.collect()] == ["a00001"]
+    assert "Window" not in seen._jdf.queryExecution().toString()
